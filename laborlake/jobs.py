@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborlake.operators import diagnostics, forecast, series
 from laborlake.operators.aggregate import monthly_balance as _monthly_balance
 from laborlake.operators.codebook import Codebook, build_codebook, codebook_coverage as _coverage, codebook_label_changes as _label_changes
-from laborlake.plans import reports
+from laborlake.plans import forecasting, reports
 from laborlake.plans import star
 from laborlake.plans.codebook_jobs import codebook_document, write_codebook_json as _write_json
-from laborlake.session import work_dir
+from laborlake.session import materialize, work_dir
 
 # Domains checked for codes without labels: the dimension attributes and the
 # 14 coded columns of the fact, each a column of the new-layout movements.
@@ -190,3 +191,102 @@ def repeated_movement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bronze_value_audit(bronze(spark, data_dir))
+
+
+# ---- series, diagnostics and forecasts ----------------------------------------
+
+def _national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national series, checkpointed: the diagnostics read it several times."""
+    return materialize(forecasting.consolidated_series(table(spark, data_dir, "historico_mensal"), fact_counts(spark, data_dir)))
+
+
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-filled state series, checkpointed for the same reason."""
+    return materialize(forecasting.state_series(bronze(spark, data_dir)))
+
+
+def consolidated_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _national(spark, data_dir)
+
+
+def seasonal_difference_12(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.seasonal_difference(_national(spark, data_dir)).select("pos", "data_movimentacao", "saldo", "diferenca")
+
+
+def zero_filled_state_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _states(spark, data_dir)
+
+
+def seasonal_difference_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.seasonal_difference(_states(spark, data_dir), ["uf"]).select("uf", "pos", "data_movimentacao", "saldo", "diferenca")
+
+
+def series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    named = forecasting.named_series(_national(spark, data_dir), _states(spark, data_dir))
+    return series.tail_rows(named, ["serie"], 5).select("serie", "pos", "data_movimentacao", "saldo")
+
+
+def future_month_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    named = forecasting.named_series(_national(spark, data_dir), _states(spark, data_dir))
+    return series.future_axis(named, ["serie"], forecasting.HORIZON)
+
+
+def series_quality_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    by_state = materialize(reports.balance_by_state(bronze(spark, data_dir)))
+    return forecasting.series_quality_report(_national(spark, data_dir), by_state, series.zero_fill(by_state, "uf"))
+
+
+def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    national = _national(spark, data_dir)
+    return diagnostics.adf_test(national, forecasting.national_status(national))
+
+
+def adf_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    states = _states(spark, data_dir)
+    return diagnostics.adf_test(states, forecasting.state_status(states), ["uf"])
+
+
+def autocorrelation_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.correlogram(_national(spark, data_dir))
+
+
+def acf_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.acf_with_bands(_national(spark, data_dir))
+
+
+def pacf_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.pacf_band(_national(spark, data_dir))
+
+
+def acf_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.acf_with_bands(_states(spark, data_dir), ["uf"])
+
+
+def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    national = _national(spark, data_dir)
+    return forecast.sarima_fit(national, forecasting.national_status(national))
+
+
+def sarima_fit_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    states = _states(spark, data_dir)
+    return forecast.sarima_fit(states, forecasting.state_status(states), ["uf"])
+
+
+def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.sarima_backtest(_national(spark, data_dir))
+
+
+def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.sarima_forecast(_national(spark, data_dir))
+
+
+def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_report(_national(spark, data_dir))
+
+
+def forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_by_state(_states(spark, data_dir))
+
+
+def seasonal_naive_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.seasonal_naive_forecast(_states(spark, data_dir), ["uf"])

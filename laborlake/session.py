@@ -82,3 +82,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write a small, reused intermediate (such as monthly series) to the
+    shared checkpoint folder and continue from there.
+
+    Jobs that read one aggregated frame several times would otherwise
+    re-scan and re-aggregate the raw movements for each use; the checkpoint
+    also cuts the lineage, so a lost executor costs a re-read of these files,
+    not a recomputation from the raw data."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
