@@ -3,9 +3,14 @@ decoding of coded columns against them.
 
 A codebook is a long DataFrame ``(dominio, codigo, rotulo)`` unique on
 ``(dominio, codigo)``.  Codes are compared as text, so '01' and '1' are
-different codes.  Decoding is a left equi-join on that text with the domain's
-rows broadcast (their size is checked first), so an unknown or NULL code
-gives a NULL label and never drops or multiplies a row.
+different codes.  Decoding never drops or multiplies a row, and an unknown
+or NULL code gives a NULL label:
+
+* a domain of at most ``INLINE_MAX_ENTRIES`` codes (the coded attributes) is
+  looked up in a literal map, fetched for all small domains in one job;
+* a larger domain (municipalities, occupations) is a left equi-join with the
+  domain's rows broadcast once their size has been checked, or a shuffle
+  join beyond ``MAX_BROADCAST_ROWS``.
 """
 
 from __future__ import annotations
@@ -18,6 +23,9 @@ from pyspark.sql import functions as F
 from laborlake.functions.text import ascii_fold
 from laborlake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
+# Domains with at most this many codes are looked up as literal maps.
+INLINE_MAX_ENTRIES = 256
+
 
 def build_codebook(layout_rows: DataFrame) -> DataFrame:
     """Scanned workbook rows ``(arquivo, aba, linha, codigo, descricao)`` ->
@@ -43,10 +51,12 @@ class Codebook:
     lets a job fail before writing anything when a domain it needs is missing.
     """
 
-    def __init__(self, df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, max_inline_entries: int = INLINE_MAX_ENTRIES):
         self.df = df.persist()
         self.max_broadcast_rows = max_broadcast_rows
+        self.max_inline_entries = max_inline_entries
         self._sizes: dict[str, int] | None = None
+        self._inline: dict[str, dict[str, str | None]] | None = None
 
     @property
     def sizes(self) -> dict[str, int]:
@@ -60,6 +70,21 @@ class Codebook:
         if missing:
             raise ValueError(f"codebook lacks the sheets {missing}")
 
+    def inline_maps(self) -> dict[str, dict[str, str | None]]:
+        """Entries of every domain small enough to inline, fetched in one job.
+
+        Attribute code lists hold a handful of entries each; as literal maps
+        they are looked up inside the generated code of the scan stage, with
+        no join and no broadcast job per column."""
+        if self._inline is None:
+            small = [d for d, n in self.sizes.items() if n <= self.max_inline_entries]
+            rows = self.df.where(F.col("dominio").isin(small)).collect() if small else []
+            maps: dict[str, dict[str, str | None]] = {d: {} for d in small}
+            for r in rows:
+                maps[r["dominio"]][r["codigo"]] = r["rotulo"]
+            self._inline = maps
+        return self._inline
+
     def domain(self, name: str) -> DataFrame:
         """``(codigo, rotulo)`` of one domain, broadcast when its size allows."""
         rows = self.df.where(F.col("dominio") == name).select("codigo", "rotulo")
@@ -81,25 +106,37 @@ def code_text(c: Column | str) -> Column:
 
 
 def lookup_labels(df: DataFrame, codebook: DataFrame | Codebook, lookups: Mapping[str, tuple[str, Column | str]]) -> DataFrame:
-    """Add label columns: ``lookups[out_name] = (domain, code expression)``.
-
-    Each lookup is a left join on ``code_text(expr) = codigo`` against the
-    domain's rows; the input's columns and row count are unchanged.
+    """Add label columns: ``lookups[out_name] = (domain, code expression)``,
+    matching ``code_text(expr)`` against the domain's codes; the input's
+    columns and row count are unchanged.
     """
     cb = as_codebook(codebook)
     cb.require({d for d, _ in lookups.values()})
+    inline = cb.inline_maps()
     out = df
     added = []
     for i, (name, (dom, expr)) in enumerate(lookups.items()):
-        key = f"__lk_code_{i}"
         lab = f"__lk_label_{i}"
-        side = cb.domain(dom).select(F.col("codigo").alias(key), F.col("rotulo").alias(lab))
-        cond = code_text(expr) == F.col(key)
-        out = out.join(side, cond, "left").drop(key)
+        if dom in inline:
+            out = out.withColumn(lab, F.try_element_at(literal_map(inline[dom]), code_text(expr)))
+        else:
+            key = f"__lk_code_{i}"
+            side = cb.domain(dom).select(F.col("codigo").alias(key), F.col("rotulo").alias(lab))
+            out = out.join(side, code_text(expr) == F.col(key), "left").drop(key)
         added.append((lab, name))
     return out.withColumnsRenamed(dict(added))
 
 
+def literal_map(entries: Mapping[str, str | None]) -> Column:
+    """A ``map<string,string>`` literal of code -> label."""
+    if not entries:
+        return F.create_map().cast("map<string,string>")
+    items = []
+    for k, v in sorted(entries.items()):
+        items += [F.lit(k), F.lit(v).cast("string")]
+    return F.create_map(*items)
+
+
 def decode_replace(df: DataFrame, codebook: DataFrame | Codebook, columns: Mapping[str, str]) -> DataFrame:
     """Replace coded columns by their labels: ``columns[src] = out_name``.
 

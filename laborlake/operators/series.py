@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DATE = "data_movimentacao"
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
+
+def one_month() -> Column:
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def _w(keys: Sequence[str]) -> Window:
@@ -66,7 +69,7 @@ def zero_fill(by_key: DataFrame, key: str, measures: Sequence[str] = ("admissoes
     everything = Window.partitionBy()
     bounds = by_key.select(key, F.min(DATE).over(everything).alias("lo"), F.max(DATE).over(everything).alias("hi"))
     spans = bounds.groupBy(key).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select(
-        key, "lo", F.explode(F.sequence("lo", "hi", ONE_MONTH)).alias(DATE)
+        key, "lo", F.explode(F.sequence("lo", "hi", one_month())).alias(DATE)
     )
     joined = spans.join(by_key.select(key, DATE, *measures), [key, DATE], "left")
     filled = [F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
