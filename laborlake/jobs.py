@@ -20,6 +20,7 @@ from laborlake.plans import forecasting, reports
 from laborlake.plans import star
 from laborlake.plans.codebook_jobs import codebook_document, write_codebook_json as _write_json
 from laborlake.session import materialize, work_dir
+from laborlake.sources import catalog, landing, old_layout
 
 # Domains checked for codes without labels: the dimension attributes and the
 # 14 coded columns of the fact, each a column of the new-layout movements.
@@ -290,3 +291,30 @@ def forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_naive_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.seasonal_naive_forecast(_states(spark, data_dir), ["uf"])
+
+
+# ---- landing, old layout and catalog -------------------------------------------
+
+def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listing of the landing tree, described path by path."""
+    return landing.describe_paths(table(spark, data_dir, "arquivos_fonte"))
+
+
+def select_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.select_source_files(table(spark, data_dir, "arquivos_fonte"))
+
+
+def old_layout_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad old-layout lines, written to a quarantine table and read back."""
+    out = f"{work_dir(spark, 'old_layout_line_audit')}/quarentena"
+    old_layout.line_audit(table(spark, data_dir, "linhas_antigas")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def register_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the star schema, then register its three folders in
+    the ``silver`` database with all partitions discovered."""
+    out = work_dir(spark, "register_silver_tables")
+    star.star_schema_build(spark, bronze(spark, data_dir), codebook(spark, data_dir), out)
+    parts = {"tabela_fato": star.FACT_PARTITIONS, "tabela_dim_localizacao": star.LOCATION_PARTITIONS, "tabela_dim_ocupacao": star.OCCUPATION_PARTITIONS}
+    return catalog.register_tables(spark, out, "silver", parts)
