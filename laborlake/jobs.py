@@ -21,6 +21,8 @@ from laborlake.plans import star
 from laborlake.plans.codebook_jobs import codebook_document, write_codebook_json as _write_json
 from laborlake.session import materialize, work_dir
 from laborlake.sources import catalog, landing, old_layout
+from laborlake.streaming import upserts
+from laborlake.streaming.snapshots import SnapshotTable
 
 # Domains checked for codes without labels: the dimension attributes and the
 # 14 coded columns of the fact, each a column of the new-layout movements.
@@ -318,3 +320,21 @@ def register_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     star.star_schema_build(spark, bronze(spark, data_dir), codebook(spark, data_dir), out)
     parts = {"tabela_fato": star.FACT_PARTITIONS, "tabela_dim_localizacao": star.LOCATION_PARTITIONS, "tabela_dim_ocupacao": star.OCCUPATION_PARTITIONS}
     return catalog.register_tables(spark, out, "silver", parts)
+
+
+# ---- batch-by-batch merges -------------------------------------------------------
+
+def state_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each declared month of movements, in ascending order, into a
+    stored state-by-month balance table; returns the stored table."""
+    store = SnapshotTable(spark, work_dir(spark, "state_balance_upsert"))
+    upserts.apply_batches(spark, upserts.state_increments(bronze(spark, data_dir)), upserts.merge_state_balance, store)
+    return store.read(upserts.STATE_BALANCE_SCHEMA)
+
+
+def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each declared month into a stored location dimension; returns
+    the final dimension."""
+    store = SnapshotTable(spark, work_dir(spark, "dim_location_upsert"))
+    upserts.apply_batches(spark, upserts.location_candidates(bronze(spark, data_dir)), upserts.merge_location_dimension, store, codebook(spark, data_dir))
+    return store.read(upserts.LOCATION_STATE_SCHEMA).select("localizacao_id", "municipio", "uf", "regiao")

@@ -38,7 +38,7 @@ def scan_codebook_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a (possibly multi-line, indented) JSON codebook document into
     rows ``(dominio, codigo, rotulo)``.  Only the first top-level object of
     each file counts; codes stay text exactly as keyed."""
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     parsed = raw.select(F.from_json(F.col("value"), CODEBOOK_JSON_TYPE).alias("doc"))
     sheets = parsed.select(F.explode("doc").alias("dominio", "codes"))
     return sheets.select("dominio", F.explode("codes").alias("codigo", "rotulo"))
