@@ -129,10 +129,9 @@ def build_dim_ocupacao(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the star twice into the same folder: the second run
-    replaces the first, so the report shows single row counts."""
+    """Build and write the star under a new work folder; the report counts
+    rows and partitions of what was written."""
     out = work_dir(spark, "star_schema_build")
-    star.star_schema_build(spark, bronze(spark, data_dir), codebook(spark, data_dir), out)
     return star.star_schema_build(spark, bronze(spark, data_dir), codebook(spark, data_dir), out)
 
 

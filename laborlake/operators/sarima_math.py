@@ -136,7 +136,9 @@ def _nelder_mead(f, x0: np.ndarray, step: float = 0.5, iters: int = 3000, tol: f
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol) and np.max(np.abs(np.array(pts[1:]) - pts[0])) < 1e-8:
+        # stop on the spread of values only: near the (-1, 1) boundary the
+        # tanh map flattens and the points may drift without changing f
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
             break
         centroid = np.mean(pts[:-1], axis=0)
         xr = centroid + (centroid - pts[-1])
