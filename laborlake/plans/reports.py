@@ -73,9 +73,10 @@ def balance_vintages(bronze: DataFrame) -> DataFrame:
     Rows are first reduced to (movement month, effective declaration month)
     counts - a row declared before its own month counts from that month - so
     everything after the first aggregate works on at most months^2 rows.
-    Each movement month then gets one row per month from itself to the latest
-    declaration month, carrying running sums.
-    """
+    Each reduced row then contributes to every vintage from its movement
+    month to the latest declaration month (a fan-out bounded by the number
+    of months), and one more aggregate sums the contributions: a single scan
+    of the movements, no join."""
     rows = _declared_rows(bronze)
     per = rows.groupBy("m", F.greatest("m", "v").alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -83,21 +84,14 @@ def balance_vintages(bronze: DataFrame) -> DataFrame:
         F.max("v").alias("max_v"),
     )
     latest = F.max("max_v").over(Window.partitionBy())
-    per = per.withColumn("V", latest)
-    grid = (
-        per.groupBy("m")
-        .agg(F.max("V").alias("V"))
-        .where(F.col("m") <= F.col("V"))
-        .select("m", F.explode(F.sequence("m", "V", F.expr("INTERVAL 1 MONTH"))).alias("w"))
-    )
-    joined = grid.join(per.select("m", "w", "n", "s"), ["m", "w"], "left").fillna(0, ["n", "s"])
-    run = Window.partitionBy("m").orderBy("w").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(
-        F.col("m").alias(DATE),
-        F.col("w").alias("competencia_declaracao"),
-        F.sum("n").over(run).cast("bigint").alias("linhas"),
-        F.sum("s").over(run).cast("bigint").alias("saldo"),
+    spread = per.withColumn("V", latest).where(F.col("m") <= F.col("V")).select(
+        "m", "w", "n", "s", F.explode(F.sequence("m", "V", F.expr("INTERVAL 1 MONTH"))).alias("vintage")
     )
+    counted = F.col("w") <= F.col("vintage")
+    return spread.groupBy("m", "vintage").agg(
+        F.sum(F.when(counted, F.col("n")).otherwise(0)).cast("bigint").alias("linhas"),
+        F.sum(F.when(counted, F.col("s")).otherwise(0)).cast("bigint").alias("saldo"),
+    ).select(F.col("m").alias(DATE), F.col("vintage").alias("competencia_declaracao"), "linhas", "saldo")
 
 
 def _month_index(c):
