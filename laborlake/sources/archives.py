@@ -1,0 +1,149 @@
+"""Expanding landed archives on the cluster.
+
+The selected archives (rows of ``select_source_files`` with
+``expandir = true``) are spread one archive per task slot by a repartition
+on the archive path; each task opens its archives from shared storage,
+streams every member to ``out_dir/<archive name without suffix>/<member
+path>`` and reports one row per member.  Archive bodies never pass through
+the driver or through Spark rows, so an archive of any size is handled by
+streaming reads and writes in one task.
+
+Decoders are chosen by suffix.  7z needs the ``py7zr`` package on the
+executors; without it, a 7z archive is reported with status
+'sem_decodificador' and nothing is written.  Zip and tar archives use the
+standard library.  A member whose path is absolute or climbs out of the
+target folder is rejected, never written.
+"""
+
+from __future__ import annotations
+
+import os
+import posixpath
+import shutil
+import tarfile
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+EXPANDED = T.StructType(
+    [
+        T.StructField("arquivo", T.StringType()),
+        T.StructField("membro", T.StringType()),
+        T.StructField("destino", T.StringType()),
+        T.StructField("tamanho", T.LongType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+CHUNK = 1 << 20
+
+
+def safe_member_path(member: str) -> str | None:
+    """The member's path relative to the target folder, or None when it is
+    absolute or would climb out of it."""
+    name = member.replace("\\", "/")
+    if name.startswith("/") or (len(name) > 1 and name[1] == ":"):
+        return None
+    norm = posixpath.normpath(name)
+    if norm in (".", "") or norm == ".." or norm.startswith("../"):
+        return None
+    return norm
+
+
+def _stem(path: str) -> str:
+    base = posixpath.basename(path)
+    for suffix in (".tar.gz", ".tgz", ".7z", ".zip", ".tar"):
+        if base.lower().endswith(suffix):
+            return base[: -len(suffix)]
+    return base
+
+
+def _members_zip(path: str):
+    with zipfile.ZipFile(path) as zf:
+        for info in zf.infolist():
+            if not info.is_dir():
+                with zf.open(info) as fh:
+                    yield info.filename, fh
+
+
+def _members_tar(path: str):
+    with tarfile.open(path) as tf:
+        for info in tf:
+            if info.isfile():
+                yield info.name, tf.extractfile(info)
+
+
+def _members_7z(path: str):
+    try:
+        import py7zr
+    except ImportError as exc:
+        raise LookupError("sem_decodificador") from exc
+    with py7zr.SevenZipFile(path, mode="r") as archive:
+        for name, fh in archive.readall().items():
+            yield name, fh
+
+
+def decoder_for(path: str):
+    lower = path.lower()
+    if lower.endswith(".7z"):
+        return _members_7z
+    if lower.endswith(".zip"):
+        return _members_zip
+    if lower.endswith((".tar", ".tar.gz", ".tgz")):
+        return _members_tar
+    return None
+
+
+def expand_one(archive: str, local_archive: str, out_dir: str) -> list[tuple]:
+    """Expand one archive; one result row per member (or one status row)."""
+    decoder = decoder_for(local_archive)
+    if decoder is None:
+        return [(archive, None, None, None, "formato_desconhecido")]
+    target_root = os.path.join(out_dir, _stem(archive))
+    rows = []
+    try:
+        for name, fh in decoder(local_archive):
+            rel = safe_member_path(name)
+            if rel is None:
+                rows.append((archive, name, None, None, "rejeitado"))
+                continue
+            dest = os.path.join(target_root, rel)
+            os.makedirs(os.path.dirname(dest), exist_ok=True)
+            with open(dest, "wb") as out:
+                shutil.copyfileobj(fh, out, CHUNK)
+            rows.append((archive, name, posixpath.join(_stem(archive), rel), os.path.getsize(dest), "ok"))
+    except LookupError as exc:
+        return [(archive, None, None, None, str(exc))]
+    except (OSError, zipfile.BadZipFile, tarfile.TarError, ValueError) as exc:
+        # a damaged or empty archive is reported, the others go on
+        return rows + [(archive, None, None, None, f"erro: {type(exc).__name__}")]
+    return rows
+
+
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def expand_archives(selected: DataFrame, source_root: str, out_dir: str, path_column: str = "caminho") -> DataFrame:
+    """Expand every archive listed in ``selected`` (paths relative to
+    ``source_root``) into ``out_dir``; returns
+    ``(arquivo, membro, destino, tamanho, status)``."""
+    from laborlake.operators.worker_code import ship_kernels
+
+    ship_kernels()
+    src, dst = _local(source_root), _local(out_dir)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for archive in pdf[path_column]:
+                out.extend(expand_one(archive, os.path.join(src, archive), dst))
+            yield pd.DataFrame(out, columns=[f.name for f in EXPANDED.fields])
+
+    archives = selected.select(path_column).distinct()
+    n = max(1, selected.sparkSession.sparkContext.defaultParallelism)
+    return archives.repartition(n, path_column).mapInPandas(run, EXPANDED)

@@ -1,0 +1,40 @@
+"""Archive expansion on executors: member paths kept, escaping members
+rejected, unknown decoders reported."""
+
+import io
+import os
+import tempfile
+import zipfile
+
+from laborlake.sources.archives import expand_archives, safe_member_path
+
+
+def test_safe_member_path():
+    assert safe_member_path("a/b/c.txt") == "a/b/c.txt"
+    assert safe_member_path("a/../b.txt") == "b.txt"
+    assert safe_member_path("../x") is None
+    assert safe_member_path("/etc/x") is None
+    assert safe_member_path("a/../../x") is None
+    assert safe_member_path("C:\\x") is None
+
+
+def test_expand_zip_archives(spark):
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    os.makedirs(os.path.join(src, "old", "2019"))
+    with zipfile.ZipFile(os.path.join(src, "old", "2019", "EST_012019.zip"), "w") as zf:
+        # made-up archive content for the test
+        zf.writestr("EST_012019.txt", "linha 1\nlinha 2\n")
+        zf.writestr("sub/dir/deep.txt", "x" * 10)
+        zf.writestr("../fora.txt", "nope")
+    with open(os.path.join(src, "old", "2019", "EST_022019.7z"), "wb") as fh:
+        fh.write(b"7z\xbc\xaf\x27\x1c")
+    selected = spark.createDataFrame([("old/2019/EST_012019.zip",), ("old/2019/EST_022019.7z",)], "caminho string")
+    got = {(r["arquivo"], r["membro"]): (r["destino"], r["tamanho"], r["status"]) for r in expand_archives(selected, src, out).collect()}
+    assert got[("old/2019/EST_012019.zip", "EST_012019.txt")] == ("EST_012019/EST_012019.txt", 16, "ok")
+    assert got[("old/2019/EST_012019.zip", "sub/dir/deep.txt")] == ("EST_012019/sub/dir/deep.txt", 10, "ok")
+    assert got[("old/2019/EST_012019.zip", "../fora.txt")][2] == "rejeitado"
+    assert not os.path.exists(os.path.join(out, "fora.txt"))
+    status_7z = [v[2] for k, v in got.items() if k[0].endswith(".7z")]
+    assert len(status_7z) == 1 and (status_7z[0] == "sem_decodificador" or status_7z[0].startswith("erro"))
+    with open(os.path.join(out, "EST_012019", "sub", "dir", "deep.txt")) as fh:
+        assert fh.read() == "x" * 10
