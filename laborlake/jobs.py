@@ -11,14 +11,13 @@ checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laborlake.operators import diagnostics, forecast, series
 from laborlake.operators.aggregate import monthly_balance as _monthly_balance
 from laborlake.operators.codebook import Codebook, build_codebook, codebook_coverage as _coverage, codebook_label_changes as _label_changes
 from laborlake.plans import forecasting, reports
 from laborlake.plans import star
-from laborlake.plans.codebook_jobs import codebook_document, write_codebook_json as _write_json
+from laborlake.plans.codebook_jobs import write_codebook_json as _write_json
 from laborlake.session import materialize, work_dir
 from laborlake.sources import catalog, landing, old_layout
 from laborlake.streaming import upserts
