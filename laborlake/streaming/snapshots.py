@@ -17,7 +17,6 @@ storage for audit; removing them is left to the storage's retention rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 

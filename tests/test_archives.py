@@ -1,7 +1,6 @@
 """Archive expansion on executors: member paths kept, escaping members
 rejected, unknown decoders reported."""
 
-import io
 import os
 import tempfile
 import zipfile

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laborlake.operators.codebook import Codebook, build_codebook, codebook_coverage, decode_replace, lookup_labels
-from laborlake.plans.codebook_jobs import codebook_document, scan_codebook_json, write_codebook_json
+from laborlake.plans.codebook_jobs import scan_codebook_json, write_codebook_json
 from laborlake.sources.workbooks import scan_workbooks
 
 LAYOUT = "arquivo string, aba string, linha bigint, codigo string, descricao string"

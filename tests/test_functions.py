@@ -4,7 +4,6 @@ under ANSI mode on and off."""
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from laborlake.functions import (
     ascii_fold,
