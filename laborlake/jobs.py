@@ -277,6 +277,11 @@ def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.sarima_backtest(_national(spark, data_dir))
 
 
+def sarima_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of positions 130-149 with a fit on the earlier positions only."""
+    return forecasting.sarima_holdout_backtest(_national(spark, data_dir))
+
+
 def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.sarima_forecast(_national(spark, data_dir))
 

@@ -90,6 +90,20 @@ def sarima_backtest(national: DataFrame, start: int = BACKTEST[0], end: int = BA
     return pred.join(obs, "pos", "left").select("pos", DATE, "saldo", "previsao")
 
 
+def sarima_holdout_backtest(national: DataFrame, start: int = BACKTEST[0], end: int = BACKTEST[1]) -> DataFrame:
+    """A true holdout: coefficients fitted only on positions before
+    ``start``, dynamic predictions for ``start..end``, with the error of
+    each prediction.  Unlike :func:`sarima_backtest`, no observation the
+    prediction is scored on has informed the fit."""
+    train = national.where(F.col("pos") < start)
+    fits = forecast.sarima_fit(train, national_status(train))
+    pred = forecast.sarima_predict(national, fits, [], start=start, end=end)
+    obs = national.select("pos", DATE, "saldo")
+    return pred.join(obs, "pos", "left").select(
+        "pos", DATE, "saldo", "previsao", (F.col("saldo") - F.col("previsao")).alias("erro")
+    )
+
+
 def _dated(pred: DataFrame, observed: DataFrame, axis: DataFrame, keys: list[str]) -> DataFrame:
     """Attach the series' date to each predicted position, the future axis'
     date beyond the data."""

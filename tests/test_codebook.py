@@ -126,3 +126,12 @@ def test_scan_workbooks_reads_shared_inline_and_numeric_cells(spark):
         ("layout.xlsx", "uf", 3, "01", " dois "),
         ("layout.xlsx", "uf", 5, "7", None),
     ]
+
+
+def test_codebook_document_parses_back_to_the_codebook(spark, sf0001):
+    from laborlake import jobs
+
+    cb = jobs.codebook(spark, sf0001).df
+    doc = json.loads(jobs.write_codebook_json(spark, sf0001).first()["documento"])
+    parsed = sorted((d, c, v) for d, codes in doc.items() for c, v in codes.items())
+    assert parsed == sorted(map(tuple, cb.collect()), key=lambda t: (t[0], t[1]))

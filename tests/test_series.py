@@ -96,3 +96,18 @@ def test_diagnostics_skip_series_that_are_not_ok(spark):
     assert acf and all(r["acf"] is None and r["banda"] is None for r in acf)
     fc = {r["uf"]: r for r in forecast.sarima_fit(df, status, ["uf"]).collect()}
     assert fc[1]["status"] == "ok" and fc[2]["status"] == "constante" and fc[2]["phi"] is None
+
+
+def test_holdout_backtest_ignores_scored_months(spark):
+    from laborlake.plans.forecasting import sarima_holdout_backtest
+
+    rng = np.random.default_rng(4)
+    y = np.cumsum(rng.normal(size=60)).round() * 10
+    rows = [(i, d, int(v)) for i, (d, v) in enumerate(zip(months(2015, 1, 60), y))]
+    df = spark.createDataFrame(rows, "pos int, data_movimentacao date, saldo bigint")
+    base = {r["pos"]: r["previsao"] for r in sarima_holdout_backtest(df, 40, 49).collect()}
+    changed = [(p, d, s * 3 if p >= 40 else s) for p, d, s in rows]
+    df2 = spark.createDataFrame(changed, "pos int, data_movimentacao date, saldo bigint")
+    after = {r["pos"]: r["previsao"] for r in sarima_holdout_backtest(df2, 40, 49).collect()}
+    assert sorted(base) == list(range(40, 50))
+    assert all(abs(base[p] - after[p]) < 1e-6 * max(1.0, abs(base[p])) for p in base)
