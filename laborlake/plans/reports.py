@@ -260,22 +260,32 @@ def bronze_value_audit(bronze: DataFrame) -> DataFrame:
     return stacked.where(F.col("linhas") > 0)
 
 
-def star_state_month(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Flows by region and state labels of the location dimension and month.
+def star_query(fact: DataFrame, dims: list[tuple[DataFrame, str]], by: list[str], count_rows: bool = True) -> DataFrame:
+    """Slice the fact's flows by dimension attributes.
+
+    ``dims`` pairs each dimension with its key (shared with the fact).  Each
+    dimension is broadcast after its size is checked and left-joined, so a
+    fact row without a matching dimension row keeps NULL attributes and
+    totals are preserved; then hires, separations, balance (and rows) per
+    ``by``, NULL being a value."""
+    keys = [k for _, k in dims]
+    needed = [c for c in by if c in fact.columns]
+    out = fact.select(*dict.fromkeys(keys + needed + ["admissoes", "desligamentos"]))
+    for dim, key in dims:
+        attrs = [c for c in by if c in dim.columns and c not in out.columns]
+        out = out.join(counted_broadcast(dim.select(key, *attrs)), key, "left")
+    return flow_totals(out, by, count_rows=count_rows)
+
 
-    The dimension (one row per municipality) is broadcast after its size is
-    checked; a left join keeps unmatched fact rows under NULL labels, so
-    totals are preserved."""
-    dim = counted_broadcast(dim_location.select("localizacao_id", "regiao", "uf"))
-    joined = fact.select("localizacao_id", DATE, "admissoes", "desligamentos").join(dim, "localizacao_id", "left")
-    return flow_totals(joined, ["regiao", "uf", DATE])
+def star_state_month(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Flows by region and state labels of the location dimension and month;
+    a municipality counts wholly under its dimension's surviving state."""
+    return star_query(fact, [(dim_location, "localizacao_id")], ["regiao", "uf", DATE])
 
 
 def star_section_year(fact: DataFrame, dim_occupation: DataFrame) -> DataFrame:
     """Flows by the occupation dimension's section label and year."""
-    dim = counted_broadcast(dim_occupation.select("ocupacao_id", "secao"))
-    joined = fact.select("ocupacao_id", "ano", "admissoes", "desligamentos").join(dim, "ocupacao_id", "left")
-    return flow_totals(joined, ["secao", "ano"])
+    return star_query(fact, [(dim_occupation, "ocupacao_id")], ["secao", "ano"])
 
 
 def dimension_attribute_conflicts(bronze: DataFrame) -> DataFrame:

@@ -60,3 +60,26 @@ def register_tables(spark: SparkSession, root: str, database: str, tables: Mappi
         ]
     )
     return spark.createDataFrame(reports, schema)
+
+
+def sql_query(spark: SparkSession, text: str) -> DataFrame:
+    """Run Spark SQL over catalog tables; the result stays distributed.
+
+    Identifiers are bare or back-quoted (double quotes are string literals
+    in Spark SQL)."""
+    return spark.sql(text)
+
+
+# Net balance per movement month over a registered fact table, NULL month
+# last; ``{table}`` is the qualified table name.
+MONTHLY_BALANCE_SQL = """
+SELECT data_movimentacao, CAST(SUM(admissoes - desligamentos) AS BIGINT) AS saldo
+FROM {table}
+GROUP BY data_movimentacao
+ORDER BY data_movimentacao ASC NULLS LAST
+"""
+
+
+def monthly_balance_sql(spark: SparkSession, table: str) -> DataFrame:
+    """The monthly balance as one SQL query over a registered fact table."""
+    return sql_query(spark, MONTHLY_BALANCE_SQL.format(table=table))

@@ -56,3 +56,22 @@ def test_fact_plan_has_no_python_and_prunes_columns(spark, sf0001):
     assert "Python" not in plan and "ArrowEval" not in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "movimentacoes" in line]
     assert scan and all("partition_1" not in line and "tamestabjan" not in line for line in scan)
+
+
+def test_monthly_balance_as_sql_over_the_registered_fact(spark, sf0001):
+    out = tempfile.mkdtemp()
+    star.star_schema_build(spark, jobs.bronze(spark, sf0001), jobs.codebook(spark, sf0001), out)
+    catalog.register_tables(spark, out, "silver_sql", {"tabela_fato": star.FACT_PARTITIONS})
+    by_sql = [tuple(r) for r in catalog.monthly_balance_sql(spark, "silver_sql.tabela_fato").collect()]
+    by_frames = [tuple(r) for r in jobs.monthly_balance(spark, sf0001).collect()]
+    assert by_sql == by_frames
+    assert by_sql[-1][0] is None
+
+
+def test_apply_mapping_with_source_names(spark):
+    from laborlake.sources.old_layout import apply_mapping
+
+    df = spark.createDataFrame([("12", "{ñ class}", "1,5", "x")], "`município` string, `cnae 1.0 classe` string, `salário mensal` string, extra string")
+    out = apply_mapping(df, [("município", "municipio", "bigint"), ("cnae 1.0 classe", "cnae_1_0_classe", "bigint"), ("salário mensal", "salario_mensal", "string")], keep=[])
+    assert out.columns == ["municipio", "cnae_1_0_classe", "salario_mensal"]
+    assert tuple(out.first()) == (12, None, "1,5")
