@@ -4,7 +4,7 @@
 
 JOB is a function name of ``laborlake.jobs`` (``python -m laborlake --list``
 lists them); DATA_DIR holds the tables.  With ``--out`` the result is
-written as Parquet, otherwise its first rows are shown.
+written as Parquet to that new folder, otherwise its first rows are shown.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def main() -> None:
     spark = local_session()
     df = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -312,7 +312,7 @@ def select_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def old_layout_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad old-layout lines, written to a quarantine table and read back."""
     out = f"{work_dir(spark, 'old_layout_line_audit')}/quarentena"
-    old_layout.line_audit(table(spark, data_dir, "linhas_antigas")).write.mode("overwrite").parquet(out)
+    old_layout.line_audit(table(spark, data_dir, "linhas_antigas")).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -27,10 +27,10 @@ def codebook_document(codebook: DataFrame) -> DataFrame:
 
 
 def write_codebook_json(codebook: DataFrame, path: str) -> DataFrame:
-    """Write the codebook document as one UTF-8 text file under ``path``
-    (replacing earlier output) and return it as a one-row DataFrame."""
+    """Write the codebook document as one UTF-8 text file under ``path`` (a
+    new folder) and return it as a one-row DataFrame."""
     doc = codebook_document(codebook)
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.text(path)
     return doc
 
 

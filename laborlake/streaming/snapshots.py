@@ -1,27 +1,29 @@
 """Keyed tables updated batch by batch on plain Parquet storage.
 
 Without a transactional table format, a merge writes a new full snapshot of
-the (small, aggregated) table into folder ``tabela/versao=N`` and then
-records the batches merged so far in ``lotes/versao=N``.  The ledger is the
-commit: the current version is the highest one present in the ledger, so a
-merge interrupted between the two writes is invisible and is simply redone
-(both writes replace their own version folder only).
-A batch already present in the ledger is skipped, so replaying a batch
-changes nothing.
+the (small, aggregated) table into a new folder ``tabela/<id>`` and then
+appends the list of batches merged so far, with that folder's id, to
+``lotes/versao=N``.  The ledger is the commit: the current version is the
+highest one in the ledger and names its snapshot folder, so a merge
+interrupted before its ledger entry is invisible and is simply redone into
+another new folder.  Nothing is ever overwritten or deleted; a batch already
+in the ledger is skipped, so replaying a batch changes nothing.
 
 This suits tables whose size is bounded by a code universe (states x months,
-municipalities); each merge rewrites the table.  Old versions stay on
+municipalities); each merge rewrites the table.  Old snapshots stay on
 storage for audit; removing them is left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
 VERSION = "versao"
-LEDGER_SCHEMA = T.StructType([T.StructField("lote", T.StringType()), T.StructField(VERSION, T.IntegerType())])
+LEDGER_SCHEMA = T.StructType([T.StructField("lote", T.StringType()), T.StructField("pasta", T.StringType()), T.StructField(VERSION, T.IntegerType())])
 
 
 class SnapshotTable:
@@ -30,7 +32,7 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.data_path = f"{self.root}/tabela"
         self.ledger_path = f"{self.root}/lotes"
-        self._state: tuple[int | None, frozenset[str]] | None = None
+        self._state: tuple[int | None, frozenset[str], str | None] | None = None
 
     def _ledger(self) -> DataFrame | None:
         try:
@@ -38,17 +40,19 @@ class SnapshotTable:
         except Exception:
             return None
 
-    def _load(self) -> tuple[int | None, frozenset[str]]:
-        """Current version and merged batches, read from the ledger once and
-        then kept up to date by :meth:`commit` (one writer per table)."""
+    def _load(self) -> tuple[int | None, frozenset[str], str | None]:
+        """Current version, merged batches and snapshot folder, read from
+        the ledger once and then kept up to date by :meth:`commit` (one
+        writer per table)."""
         if self._state is None:
             ledger = self._ledger()
             rows = ledger.collect() if ledger is not None else []
             if not rows:
-                self._state = (None, frozenset())
+                self._state = (None, frozenset(), None)
             else:
                 v = max(r[VERSION] for r in rows)
-                self._state = (v, frozenset(r["lote"] for r in rows if r[VERSION] == v))
+                current = [r for r in rows if r[VERSION] == v]
+                self._state = (v, frozenset(r["lote"] for r in current), current[0]["pasta"])
         return self._state
 
     def current_version(self) -> int | None:
@@ -58,23 +62,24 @@ class SnapshotTable:
         return set(self._load()[1])
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
+        folder = self._load()[2]
+        if folder is None:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.data_path}/{VERSION}={v}")
+        return reader.parquet(f"{self.data_path}/{folder}")
 
     def commit(self, table: DataFrame, batch: str) -> int:
         """Write ``table`` as the next version and record ``batch`` as merged."""
         v = self.current_version()
         nxt = 0 if v is None else v + 1
         batches = sorted(self.merged_batches() | {batch})
-        # each version is its own folder, so the new snapshot may be computed
+        # every snapshot gets a new folder, so the new one may be computed
         # from the current one while it is written
-        table.write.mode("overwrite").parquet(f"{self.data_path}/{VERSION}={nxt}")
-        ledger = self.spark.createDataFrame([(b,) for b in batches], "lote string")
-        ledger.coalesce(1).write.mode("overwrite").parquet(f"{self.ledger_path}/{VERSION}={nxt}")
-        self._state = (nxt, frozenset(batches))
+        folder = uuid.uuid4().hex
+        table.write.mode("errorifexists").parquet(f"{self.data_path}/{folder}")
+        ledger = self.spark.createDataFrame([(b, folder) for b in batches], "lote string, pasta string")
+        ledger.coalesce(1).write.mode("append").parquet(f"{self.ledger_path}/{VERSION}={nxt}")
+        self._state = (nxt, frozenset(batches), folder)
         return nxt
