@@ -188,6 +188,16 @@ def star_schema_build(spark: SparkSession, bronze: DataFrame, codebook: DataFram
     return out
 
 
+def star_schema_from_paths(spark: SparkSession, bronze_path: str, codebook_json_path: str, out_root: str) -> DataFrame:
+    """Entry point by paths: new-layout bronze Parquet, the codebook JSON
+    document and the output root of the three tables."""
+    from laborlake.plans.codebook_jobs import scan_codebook_json
+
+    bronze = spark.read.parquet(bronze_path)
+    codebook = scan_codebook_json(spark, codebook_json_path)
+    return star_schema_build(spark, bronze, codebook, out_root)
+
+
 def read_star_table(spark: SparkSession, path: str, partition_by: list[str]) -> DataFrame:
     """Read a written star table with its partition columns as text.
 

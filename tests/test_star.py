@@ -75,3 +75,19 @@ def test_apply_mapping_with_source_names(spark):
     out = apply_mapping(df, [("município", "municipio", "bigint"), ("cnae 1.0 classe", "cnae_1_0_classe", "bigint"), ("salário mensal", "salario_mensal", "string")], keep=[])
     assert out.columns == ["municipio", "cnae_1_0_classe", "salario_mensal"]
     assert tuple(out.first()) == (12, None, "1,5")
+
+
+def test_star_from_paths_and_partition_pruning(spark, sf0001):
+    import os
+
+    from laborlake.plans.codebook_jobs import write_codebook_json
+
+    root = tempfile.mkdtemp()
+    write_codebook_json(jobs.codebook(spark, sf0001).df, os.path.join(root, "codebook"))
+    report = star.star_schema_from_paths(spark, os.path.join(sf0001, "movimentacoes.parquet"), os.path.join(root, "codebook"), os.path.join(root, "star"))
+    assert {r["tabela"] for r in report.collect()} == {"tabela_fato", "tabela_dim_localizacao", "tabela_dim_ocupacao"}
+    fact = star.read_star_table(spark, os.path.join(root, "star", "tabela_fato"), star.FACT_PARTITIONS)
+    one_month = fact.where((F.col("ano") == "2021") & (F.col("mes") == "3"))
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan
+    assert one_month.count() == jobs.fact(spark, sf0001).where((F.col("ano") == "2021") & (F.col("mes") == "3")).count()
