@@ -57,30 +57,37 @@ def monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National hires, separations, balance and rows per month, in the shape of the history file."""
     return reports.monthly_flows(fact_counts(spark, data_dir))
 
 
 def monthly_balance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows per state code and month with each month's position in its state series."""
     return reports.balance_by_state(bronze(spark, data_dir))
 
 
 def monthly_balance_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows and rows per municipality code and month, NULL municipality included."""
     return reports.balance_by_municipality(bronze(spark, data_dir))
 
 
 def monthly_balance_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows per occupation and month of the fact."""
     return reports.balance_by_occupation(fact_counts(spark, data_dir))
 
 
 def monthly_balance_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows per industry section recorded on each movement, and month."""
     return reports.balance_by_section(bronze(spark, data_dir))
 
 
 def balance_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows and balance as known at the end of every later declaration month."""
     return reports.balance_vintages(bronze(spark, data_dir))
 
 
 def late_filing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, flagged rows and balance per declaration month and delay in months."""
     return reports.late_filing_profile(bronze(spark, data_dir))
 
 
@@ -94,15 +101,18 @@ def workbook_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_codebook_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codebook serialised as one JSON document, written to a work folder."""
     cb = codebook(spark, data_dir)
     return _write_json(cb.df, f"{work_dir(spark, 'write_codebook_json')}/codebook_json")
 
 
 def codebook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded values of the movements that the codebook cannot label, per domain."""
     return _coverage(bronze(spark, data_dir), codebook(spark, data_dir), COVERAGE_DOMAINS)
 
 
 def codebook_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes whose label differs between workbook rows, and the label that wins."""
     return _label_changes(table(spark, data_dir, "planilha_layout"))
 
 
@@ -116,12 +126,14 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_localizacao(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension, written partitioned by region and state and read back."""
     out = f"{work_dir(spark, 'build_dim_localizacao')}/tabela_dim_localizacao"
     star.write_partitioned(star.build_dim_location(bronze(spark, data_dir), codebook(spark, data_dir)), out, star.LOCATION_PARTITIONS)
     return star.read_star_table(spark, out, star.LOCATION_PARTITIONS).select("localizacao_id", "municipio", "uf", "regiao")
 
 
 def build_dim_ocupacao(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occupation dimension, written partitioned by section and read back."""
     out = f"{work_dir(spark, 'build_dim_ocupacao')}/tabela_dim_ocupacao"
     star.write_partitioned(star.build_dim_occupation(bronze(spark, data_dir), codebook(spark, data_dir)), out, star.OCCUPATION_PARTITIONS)
     return star.read_star_table(spark, out, star.OCCUPATION_PARTITIONS).select("ocupacao_id", "ocupacao", "secao", "subclasse")
@@ -142,55 +154,67 @@ def _written_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def star_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows by region and state labels and month, read through the written star."""
     t = _written_star(spark, data_dir)
     return reports.star_state_month(t["tabela_fato"], t["tabela_dim_localizacao"])
 
 
 def star_section_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows by the occupation dimension's section label and year, through the written star."""
     t = _written_star(spark, data_dir)
     return reports.star_section_year(t["tabela_fato"], t["tabela_dim_ocupacao"])
 
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star build's invariants checked against bronze."""
     t = _written_star(spark, data_dir)
     return reports.star_reconciliation(bronze(spark, data_dir), t["tabela_fato"], t["tabela_dim_localizacao"], t["tabela_dim_ocupacao"])
 
 
 def dimension_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension keys whose movements carry more than one attribute pair."""
     return reports.dimension_attribute_conflicts(bronze(spark, data_dir))
 
 
 # ---- fact reports --------------------------------------------------------------
 
 def decoded_label_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard slices: flows per month and label of each decoded attribute."""
     return reports.decoded_label_monthly_counts(fact(spark, data_dir))
 
 
 def salary_by_occupation_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hiring salary count, mean, minimum and maximum per occupation and year."""
     return reports.salary_by_occupation_year(fact_counts(spark, data_dir))
 
 
 def salary_by_sex_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires, mean hiring salary and mean contract hours per year and sex label."""
     return reports.salary_by_sex_year(fact(spark, data_dir))
 
 
 def salary_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of hiring salary per state and year."""
     return reports.salary_quantiles_by_state(bronze(spark, data_dir))
 
 
 def distinct_occupations_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires and distinct hiring occupations per state and year."""
     return reports.distinct_occupations_by_state(bronze(spark, data_dir))
 
 
 def top_municipalities_by_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten municipalities with the largest yearly balance, per year, with names."""
     return reports.top_municipalities_by_balance(bronze(spark, data_dir), codebook(spark, data_dir))
 
 
 def repeated_movement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated movement rows per landing month, reported and kept."""
     return reports.repeated_movement_rows(bronze(spark, data_dir))
 
 
 def bronze_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of bronze values that the fact build turns into NULL or reads by a default rule."""
     return reports.bronze_value_audit(bronze(spark, data_dir))
 
 
@@ -207,73 +231,89 @@ def _states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidated_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national series: history stacked with the new-layout monthly balance."""
     return _national(spark, data_dir)
 
 
 def seasonal_difference_12(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag-12 difference of the national series by row position."""
     return series.seasonal_difference(_national(spark, data_dir)).select("pos", "data_movimentacao", "saldo", "diferenca")
 
 
 def zero_filled_state_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's monthly series over one common span, zero-filled."""
     return _states(spark, data_dir)
 
 
 def seasonal_difference_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's balance against the same month one year earlier."""
     return series.seasonal_difference(_states(spark, data_dir), ["uf"]).select("uf", "pos", "data_movimentacao", "saldo", "diferenca")
 
 
 def series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last five rows of the national series and of each state series."""
     named = forecasting.named_series(_national(spark, data_dir), _states(spark, data_dir))
     return series.tail_rows(named, ["serie"], 5).select("serie", "pos", "data_movimentacao", "saldo")
 
 
 def future_month_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 35 months after each series' last month."""
     named = forecasting.named_series(_national(spark, data_dir), _states(spark, data_dir))
     return series.future_axis(named, ["serie"], forecasting.HORIZON)
 
 
 def series_quality_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series may be diagnosed and forecast, and why not."""
     by_state = materialize(reports.balance_by_state(bronze(spark, data_dir)))
     return forecasting.series_quality_report(_national(spark, data_dir), by_state, series.zero_fill(by_state, "uf"))
 
 
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of the national series."""
     national = _national(spark, data_dir)
     return diagnostics.adf_test(national, forecasting.national_status(national))
 
 
 def adf_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of every zero-filled state series."""
     states = _states(spark, data_dir)
     return diagnostics.adf_test(states, forecasting.state_status(states), ["uf"])
 
 
 def autocorrelation_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlogram of the whole national series at every lag."""
     return diagnostics.correlogram(_national(spark, data_dir))
 
 
 def acf_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ACF at lags 0-40 of the national series after 13 rows, with Bartlett bands."""
     return diagnostics.acf_with_bands(_national(spark, data_dir))
 
 
 def pacf_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PACF of the same slice of the national series, with a flat band."""
     return diagnostics.pacf_band(_national(spark, data_dir))
 
 
 def acf_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ACF with Bartlett bands for every zero-filled state series."""
     return diagnostics.acf_with_bands(_states(spark, data_dir), ["uf"])
 
 
 def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA (1,1,1)(1,1,1,12) fitted to the national series."""
     national = _national(spark, data_dir)
     return forecast.sarima_fit(national, forecasting.national_status(national))
 
 
 def sarima_fit_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA fitted to every zero-filled state series in parallel."""
     states = _states(spark, data_dir)
     return forecast.sarima_fit(states, forecasting.state_status(states), ["uf"])
 
 
 def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dynamic in-sample prediction of positions 130-149 of the national series."""
     return forecasting.sarima_backtest(_national(spark, data_dir))
 
 
@@ -283,18 +323,22 @@ def sarima_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dynamic prediction from three months before the end to 35 months past it."""
     return forecasting.sarima_forecast(_national(spark, data_dir))
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and forecast national balance on one monthly axis."""
     return forecasting.forecast_report(_national(spark, data_dir))
 
 
 def forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and forecast balance of every state series."""
     return forecasting.forecast_by_state(_states(spark, data_dir))
 
 
 def seasonal_naive_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-coefficient seasonal ARIMA forecast of every state series."""
     return series.seasonal_naive_forecast(_states(spark, data_dir), ["uf"])
 
 
@@ -306,6 +350,7 @@ def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files ingestion takes, their destination and whether to expand them."""
     return landing.select_source_files(table(spark, data_dir, "arquivos_fonte"))
 
 
