@@ -9,7 +9,8 @@ from the model autocovariances (the standard linear system for the first
 s+2 autocovariances, then the AR recursion) and a Cholesky factor of the
 N x N covariance matrix, with the innovation variance concentrated out.
 Coefficients are kept inside (-1, 1) through a tanh map and the likelihood
-is maximised by Nelder-Mead from the best points of a coarse grid.
+is maximised by Nelder-Mead from the best, well-separated points of a
+coarse grid.
 
 Dynamic prediction conditions on the observed differences before ``start``
 only: E[w_future | w_past] = G_fp G_pp^-1 w_past, then integrates back to
@@ -167,19 +168,30 @@ def _nelder_mead(f, x0: np.ndarray, step: float = 0.5, iters: int = 3000, tol: f
     return pts[i], vals[i]
 
 
-def fit(y: np.ndarray, s: int = 12, grid: tuple[float, ...] = (-0.8, -0.3, 0.3, 0.8), starts: int = 2) -> dict:
-    """Maximum-likelihood fit of the four coefficients and sigma^2."""
+def fit(y: np.ndarray, s: int = 12, grid: tuple[float, ...] = (-0.9, -0.5, 0.0, 0.5, 0.9), starts: int = 6, min_spacing: float = 0.6) -> dict:
+    """Maximum-likelihood fit of the four coefficients and sigma^2.
+
+    The likelihood of these short series is often multimodal, so the search
+    is global first: every point of a coarse grid over (-1, 1)^4 is scored,
+    Nelder-Mead runs from the best ``starts`` points that lie at least
+    ``min_spacing`` apart, and the best result is polished once more."""
     w = difference(y, s)
 
     def objective(u: np.ndarray) -> float:
         ll, _ = loglik(_to_params(u), w, s)
         return -ll if np.isfinite(ll) else 1e300
 
-    candidates = [np.zeros(4)] + [np.arctanh(np.array(c) / BOUND) for c in itertools.product(grid, repeat=4)]
-    scored = sorted(((objective(c), i) for i, c in enumerate(candidates)))
+    points = [np.array(c) for c in itertools.product(grid, repeat=4)]
+    scored = sorted((objective(np.arctanh(p / BOUND)), i) for i, p in enumerate(points))
+    chosen: list[int] = []
+    for _, i in scored:
+        if all(np.max(np.abs(points[i] - points[j])) >= min_spacing for j in chosen):
+            chosen.append(i)
+        if len(chosen) == starts:
+            break
     best_u, best_v = None, math.inf
-    for _, i in scored[:starts]:
-        u, v = _nelder_mead(objective, candidates[i])
+    for i in chosen:
+        u, v = _nelder_mead(objective, np.arctanh(points[i] / BOUND))
         if v < best_v:
             best_u, best_v = u, v
     best_u, best_v = _nelder_mead(objective, best_u, step=0.1)
