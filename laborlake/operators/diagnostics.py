@@ -25,20 +25,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laborlake.operators import timeseries_math as tsm
+from laborlake.operators.joins import counted_broadcast
 
 SERIES_KEY = "_serie"
 
 
 def _spread(keys):
-    """Hash-partition series over all task slots before a grouped kernel.
+    """Range-partition series over all task slots before a grouped kernel.
 
     Monthly series are tiny, so adaptive execution would otherwise coalesce
-    them into one partition and run every model fit in a single task; an
-    explicit repartition by the series key keeps one task slot per share of
-    the series, and the grouping reuses that partitioning (no extra shuffle)."""
+    them into one partition and run every model fit in a single task.  An
+    explicit repartition by ranges of the series key gives every task slot
+    an equal share of the series (hashing a few dozen keys into as many
+    slots leaves some empty and others doubled), and the grouping reuses
+    that partitioning (no extra shuffle)."""
 
     def apply(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+        return df.repartitionByRange(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
     return apply
 
@@ -147,7 +150,7 @@ def adf_test(series: DataFrame, status: DataFrame | None, keys: Sequence[str] =
     df, gk = _keyed(series, keys)
     if status is not None:
         st = status.select(*keys, "status") if keys else status.select("status").withColumn(SERIES_KEY, F.lit("nacional"))
-        df = df.join(st, gk, "left")
+        df = df.join(counted_broadcast(st), gk, "left")
     else:
         df = df.withColumn("status", F.lit("ok"))
     out_schema = T.StructType(_schema_fields(df, gk) + [

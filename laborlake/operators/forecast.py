@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laborlake.operators import sarima_math as sm
+from laborlake.operators.joins import counted_broadcast
 from laborlake.operators.diagnostics import SERIES_KEY, _keyed, _schema_fields, _shipped, _spread
 
 PARAMS = ["phi", "theta", "phi_sazonal", "theta_sazonal"]
@@ -37,7 +38,9 @@ def _with_status(df: DataFrame, status: DataFrame | None, keys: Sequence[str], g
     if status is None:
         return df.withColumn("status", F.lit("ok"))
     st = status.select(*keys, "status") if keys else status.select("status").withColumn(SERIES_KEY, F.lit("nacional"))
-    return df.join(st, list(gk), "left")
+    # one status row per series: broadcast it (size checked) so the series
+    # rows are not shuffled by key before the spread over task slots
+    return df.join(counted_broadcast(st), list(gk), "left")
 
 
 def _fit_one(y: np.ndarray, status: str | None) -> dict:
@@ -93,7 +96,7 @@ def sarima_predict(
     rows."""
     df, gk = _keyed(series, keys)
     f = fits if keys else fits.withColumn(SERIES_KEY, F.lit("nacional"))
-    joined = df.select(*gk, "pos", value).join(f.select(*gk, *PARAMS, "status"), list(gk), "inner")
+    joined = df.select(*gk, "pos", value).join(counted_broadcast(f.select(*gk, *PARAMS, "status")), list(gk), "inner")
     schema = T.StructType(_schema_fields(df, gk) + [T.StructField("pos", T.IntegerType()), T.StructField("previsao", T.DoubleType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

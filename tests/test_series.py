@@ -111,3 +111,27 @@ def test_holdout_backtest_ignores_scored_months(spark):
     after = {r["pos"]: r["previsao"] for r in sarima_holdout_backtest(df2, 40, 49).collect()}
     assert sorted(base) == list(range(40, 50))
     assert all(abs(base[p] - after[p]) < 1e-6 * max(1.0, abs(base[p])) for p in base)
+
+
+def test_state_fits_reach_the_best_of_random_starts(spark, sf001):
+    import math
+
+    from laborlake import jobs
+    from laborlake.operators import sarima_math as sm
+
+    states = jobs._states(spark, sf001).where("uf IN (21, 33)").toPandas()
+    rng = np.random.default_rng(9)
+    for _, g in states.groupby("uf"):
+        y = g.sort_values("pos")["saldo"].to_numpy(float)
+        w = sm.difference(y)
+        got = sm.fit(y)["loglik"]
+
+        def obj(u):
+            ll = sm.loglik(sm._to_params(u), w)[0]
+            return -ll if np.isfinite(ll) else 1e300
+
+        best = got
+        for _ in range(8):
+            best = max(best, -sm._nelder_mead(obj, rng.normal(scale=1.5, size=4))[1])
+        assert got >= best - 1e-4 * abs(best)
+        assert math.isfinite(got)
