@@ -18,6 +18,8 @@ each output needs are read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,8 +173,12 @@ def star_schema_build(spark: SparkSession, bronze: DataFrame, codebook: DataFram
     typed as text), so it describes what is on storage.
     """
     tables = star_tables(bronze, codebook)
-    for name, (df, parts) in tables.items():
-        write_partitioned(df, f"{out_root}/{name}", parts)
+    # the three writes are independent Spark jobs; submitting them together
+    # lets the small dimension jobs use the slots the fact job leaves idle
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write_partitioned, df, f"{out_root}/{name}", parts) for name, (df, parts) in tables.items()]
+        for f in futures:
+            f.result()
     reports = []
     for name, (_, parts) in tables.items():
         back = read_star_table(spark, f"{out_root}/{name}", parts)
