@@ -205,8 +205,14 @@ def repeated_movement_rows(bronze: DataFrame) -> DataFrame:
     row instead of the whole row; the chance that two different rows share
     all three keys is about n^2 / 2^129.
     """
-    cols = [c for c in bronze.columns]
-    mask = sum((F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)), F.lit(0)).cast("decimal(38,0)")
+    cols = list(bronze.columns)
+    flags = [F.col(c).isNull() for c in cols]
+    if len(cols) <= 62:
+        mask = F.lit(0).cast("bigint")
+        for i, f in enumerate(flags):
+            mask = mask + F.when(f, F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    else:
+        mask = F.concat_ws("", *[F.when(f, "1").otherwise("0") for f in flags])
     keyed = bronze.select(
         "partition_1",
         F.xxhash64(*cols).alias("h1"),
