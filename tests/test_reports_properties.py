@@ -40,3 +40,16 @@ def test_distinct_occupations_exact(spark, odd):
         s.add(r["cbo2002ocupacao"])
         want[(r["uf"], r["ano"])] = (n + 1, s)
     assert got == {k: (n, len(s)) for k, (n, s) in want.items()}
+
+
+def test_repeated_rows_tell_null_positions_apart(spark):
+    from laborlake.plans.reports import repeated_movement_rows
+
+    rows = [
+        ("202001", None, 5), ("202001", 5, None), ("202001", 5, None),
+        ("202001", 1, 1), ("202001", 1, 1), ("202001", 1, 1),
+        ("202002", None, None), ("202002", None, None), ("202002", 2, 2),
+    ]
+    df = spark.createDataFrame(rows, "partition_1 string, a bigint, b bigint")
+    got = {r["partition_1"]: (r["linhas"], r["grupos"], r["excedentes"]) for r in repeated_movement_rows(df).collect()}
+    assert got == {"202001": (6, 2, 3), "202002": (3, 1, 1)}
