@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.functions.parsing import to_period
-from laborlake.operators import diagnostics, forecast, series
+from laborlake.operators import forecast, series
 from laborlake.operators.aggregate import monthly_balance
 from laborlake.plans.reports import balance_by_state
 from laborlake.session import materialize
