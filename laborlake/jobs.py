@@ -337,6 +337,15 @@ def forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_by_state(_states(spark, data_dir))
 
 
+def seasonal_naive_forecast_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-coefficient seasonal ARIMA forecast of every occupation series,
+    zero-filled over the common span: thousands of skewed series handled by
+    joins and windows, with no per-series Python."""
+    by_occ = reports.balance_by_occupation(fact_counts(spark, data_dir)).where("ocupacao_id IS NOT NULL")
+    filled = materialize(series.zero_fill(materialize(by_occ), "ocupacao_id"))
+    return series.seasonal_naive_forecast(filled, ["ocupacao_id"])
+
+
 def seasonal_naive_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-coefficient seasonal ARIMA forecast of every state series."""
     return series.seasonal_naive_forecast(_states(spark, data_dir), ["uf"])

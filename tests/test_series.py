@@ -135,3 +135,23 @@ def test_state_fits_reach_the_best_of_random_starts(spark, sf001):
             best = max(best, -sm._nelder_mead(obj, rng.normal(scale=1.5, size=4))[1])
         assert got >= best - 1e-4 * abs(best)
         assert math.isfinite(got)
+
+
+def test_occupation_naive_forecast_matches_recursion(spark, sf0001):
+    from laborlake import jobs
+
+    got = jobs.seasonal_naive_forecast_by_occupation(spark, sf0001)
+    fact = jobs.fact_counts(spark, sf0001).where("data_movimentacao IS NOT NULL AND ocupacao_id IS NOT NULL")
+    months_all = sorted({r[0] for r in fact.select("data_movimentacao").distinct().collect()})
+    span = months(months_all[0].year, months_all[0].month, (months_all[-1].year - months_all[0].year) * 12 + months_all[-1].month - months_all[0].month + 1)
+    some = [r[0] for r in fact.groupBy("ocupacao_id").count().orderBy(F.desc("count"), "ocupacao_id").limit(3).collect()]
+    totals = {}
+    for r in fact.where(F.col("ocupacao_id").isin(some)).groupBy("ocupacao_id", "data_movimentacao").agg(F.sum(F.col("admissoes") - F.col("desligamentos")).alias("s")).collect():
+        totals[(r[0], r[1])] = r[2]
+    rows = {(r["ocupacao_id"], r["pos"]): r["previsao"] for r in got.where(F.col("ocupacao_id").isin(some)).collect()}
+    n = len(span)
+    for occ in some:
+        z = [totals.get((occ, d), 0) for d in span[: n - 3]]
+        for t in range(n - 3, n + 35):
+            z.append(z[t - 1] + z[t - 12] - z[t - 13])
+        assert {t: rows[(occ, t)] for t in range(n - 3, n + 35)} == {t: z[t] for t in range(n - 3, n + 35)}
