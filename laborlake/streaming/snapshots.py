@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -46,12 +47,12 @@ class SnapshotTable:
         writer per table)."""
         if self._state is None:
             ledger = self._ledger()
-            rows = ledger.collect() if ledger is not None else []
-            if not rows:
+            v = ledger.agg(F.max(VERSION)).first()[0] if ledger is not None else None
+            if v is None:
                 self._state = (None, frozenset(), None)
             else:
-                v = max(r[VERSION] for r in rows)
-                current = [r for r in rows if r[VERSION] == v]
+                # only the current version's entries: one row per merged batch
+                current = ledger.where(F.col(VERSION) == v).select("lote", "pasta").collect()
                 self._state = (v, frozenset(r["lote"] for r in current), current[0]["pasta"])
         return self._state
 
