@@ -48,6 +48,9 @@ def test_registered_tables_read_partitions_as_text(spark, sf0001):
     assert types["ano"] == "string" and types["mes"] == "string"
     months = {r["mes"] for r in spark.table("silver_teste.tabela_fato").select("mes").distinct().collect()}
     assert "3" in months and "03" not in months
+    nulls = spark.table("silver_teste.tabela_fato").where("ano IS NULL").count()
+    assert nulls == jobs.fact(spark, sf0001).where("ano IS NULL").count()
+    assert spark.table("silver_teste.tabela_fato").where("ano = '__HIVE_DEFAULT_PARTITION__'").count() == 0
 
 
 def test_fact_plan_has_no_python_and_prunes_columns(spark, sf0001):
