@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoint files of frames that are no longer referenced are removed by
+    # Spark's own cleaner
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
