@@ -10,10 +10,10 @@ skipped. Every link is confirmed on the full shingle sets.
 
 Large groups of copies are never paired off within themselves. Documents with
 equal sets are one node. In each list every node is first compared with the
-list's most typical node alone; the connected components of those links are
-formed, and only pairs that lie in different components are compared next. A
-pair is skipped before that if the shingles that each side shares with anyone
-are too few for the threshold.
+list's most typical node alone, and the connected components of those links
+are formed. Nodes that stay apart from their list's main component are then
+searched for by their rarest shingles: two sets that reach the threshold must
+share one of them, early enough in order of rarity to leave room for the rest.
 """
 
 from __future__ import annotations
@@ -85,25 +85,53 @@ def _sets(size: int):
     return build
 
 
-def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether two sets can reach the threshold: their common part is at most
-    what either of them shares with anyone."""
-    common = F.least(f"{x}.core", f"{y}.core")
-    return common * (100 + percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * percent
+def _reaches(common: Column | str, n_a: Column, n_b: Column, percent: int) -> Column:
+    """common / (n_a + n_b - common) >= percent / 100, in whole numbers."""
+    return F.expr(common) * (100 + percent) >= (n_a + n_b) * percent
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that agree on ``matches`` coordinates and reach the
-    threshold on their full sets."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    keys = nodes.select("node", "keys")
-    for side in ("a", "b"):
-        pairs = pairs.join(keys.toDF(side, f"keys_{side}"), side)
-    pairs = pairs.where(F.size(F.array_intersect("keys_a", "keys_b")) >= matches).select("a", "b")
+def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(common * (100 + percent) >= (F.size("set_a") + F.size("set_b")) * percent).select("a", "b")
+    common = "size(array_intersect(set_a, set_b))"
+    return pairs.where(_reaches(common, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
+
+
+def _agreeing(pairs: DataFrame, nodes: DataFrame, matches: int) -> DataFrame:
+    """The pairs that collide on ``matches`` coordinates at least."""
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("keys").alias(f"keys_{side}")), side)
+    return pairs.where(F.size(F.array_intersect("keys_a", "keys_b")) >= matches).select("a", "b")
+
+
+def _pairs_by_rare_shingles(apart: DataFrame, near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a node of ``apart`` and one of ``near`` (node, component) in
+    another component that can reach the threshold.
+
+    With the shingles of every set in one order, rarest first, the first
+    common one at positions i and j leaves at most min(n - i, m - j) in common.
+    """
+    rows = near.join(sets, "node").select("node", "component", F.explode("shingles").alias("shingle"))
+    holders = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    ordered = (
+        rows.join(holders, "shingle")
+        .groupBy("node", "component")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rarest"))
+        .withColumn("n", F.size("rarest"))
+    )
+    reach = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
+    early = ordered.select("node", "component", "n", F.posexplode(F.slice("rarest", 1, reach)).alias("at", "s")).where("s.holders > 1")
+    early = early.select("node", "component", "n", "at", "s.shingle")
+    smallest = early.groupBy("shingle").agg(F.min("n").alias("least_n"))
+    early = early.join(smallest, "shingle").where(_reaches("n - at", F.col("n"), F.col("least_n"), percent))
+    early = stored(early, "rare-shingles")
+    x, y = early.join(apart.select("node").distinct(), "node", "left_semi").alias("x"), early.alias("y")
+    room = _reaches("least(x.n - x.at, y.n - y.at)", F.col("x.n"), F.col("y.n"), percent)
+    return _pairs(x.join(y, "shingle").where("x.component != y.component").where(room), "x.node", "y.node")
 
 
 def near_duplicates(
@@ -139,8 +167,8 @@ def near_duplicates(
     rare = F.slice("lists", 1, F.size("lists") - matches + 1)
     nodes = stored(
         lists.where(F.size("lists") >= matches)
-        .select("set_id", rare["key"].alias("posted"))
-        .join(distinct.withColumnRenamed("n_shingles", "n"), "set_id")
+        .select("set_id", F.size("lists").alias("shared"), rare["key"].alias("posted"))
+        .join(distinct.select("set_id", "doc_id", "keys"), "set_id")
         .withColumn("node", F.monotonically_increasing_id()),
         "candidates",
     )
@@ -155,36 +183,19 @@ def near_duplicates(
         .select("node", "shingles"),
         "shingle-sets",
     )
-    own = (
-        sets.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count(F.lit(1)).alias("own"))
-    )
-    members = stored(
-        nodes.join(own, "node", "left").select(
-            "node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("core"), F.explode("posted").alias("key")
-        ),
-        "posting-lists",
-    )
-
-    typical = members.groupBy("key").agg(F.min(F.struct(-F.col("core") / F.col("n"), "node", "n", "core")).alias("t"))
-    typical = typical.select("key", "t.node", "t.n", "t.core")
-    pairs = (
-        members.alias("x").join(typical.alias("y"), "key").where("x.node != y.node").where(_may_link("x", "y", percent))
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    links = stored(_linked(pairs, nodes, sets, matches, percent), "links")
+    members = nodes.select("node", "shared", F.explode("posted").alias("key"))
+    typical = members.groupBy("key").agg(F.min(F.struct(-F.col("shared"), "node")).alias("t")).select("key", F.col("t.node").alias("typical"))
+    met = _pairs(members.join(typical, "key").where("node != typical"), "node", "typical")
+    links = stored(_confirmed(_agreeing(met, nodes, matches), sets, percent), "links")
 
     found = connected_components(links)
-    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = placed.join(typical.select("key", "node"), ["key", "node"], "left_semi").select("key", F.col("component").alias("main"))
-    apart = placed.join(main, "key").where("component != main")
-    pairs = (
-        apart.alias("x").join(placed.alias("y"), "key").where("x.component != y.component").where(_may_link("x", "y", percent))
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    found = connected_components(links.unionAll(_linked(pairs, nodes, sets, matches, percent)))
+    component = F.coalesce("component", "node").alias("component")
+    placed = members.join(found, "node", "left").select("key", "node", component)
+    main = typical.join(found, F.col("typical") == F.col("node"), "left").select("key", F.coalesce("component", "typical").alias("main"))
+    apart = stored(placed.join(main, "key").where("component != main").select("key", "node"), "apart")
+    near = placed.join(apart.select("key").distinct(), "key", "left_semi").select("node", "component").distinct()
+    more = _confirmed(_pairs_by_rare_shingles(apart, near, sets, percent), sets, percent)
+    found = connected_components(links.unionAll(more))
 
     first = nodes.join(found, "node").select("set_id", "component", F.col("doc_id").alias("first_id"))
     smallest = first.groupBy("component").agg(F.min("first_id").alias("linked_id"))
