@@ -5,7 +5,9 @@ each)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from laborlake.llm.language_id import fit_language_model, identify_languages
 from laborlake.llm.near_duplicates import near_duplicates
 
 
@@ -16,3 +18,12 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by four-word shingle sets of similarity 0.8."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of them."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_language_model(documents.where(~held_out))
+    texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    return identify_languages(texts, model).select("doc_id", "held_out", "lang_pred", "score")
