@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laborlake.llm.language_id import fit_language_model, identify_languages
 from laborlake.llm.near_duplicates import near_duplicates
+from laborlake.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +28,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(documents.where(~held_out))
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     return identify_languages(texts, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(documents, _table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
