@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from laborlake.llm.language_id import fit_language_model, identify_languages
 from laborlake.llm.near_duplicates import near_duplicates
+from laborlake.llm.repeated_passages import repeated_passages
+from laborlake.llm.token_lengths import token_length_histogram
 from laborlake.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -37,3 +39,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(documents, _table(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of encoded document lengths with totals for every context limit."""
+    return token_length_histogram(_table(spark, data_dir, "documents"))
+
+
+def passages_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents repeat from documents of smaller id."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
