@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborlake.llm.decontamination import contained_items
 from laborlake.llm.language_id import fit_language_model, identify_languages
 from laborlake.llm.near_duplicates import near_duplicates
 from laborlake.llm.repeated_passages import repeated_passages
+from laborlake.llm.source_mixing import mix_sources
 from laborlake.llm.token_lengths import token_length_histogram
 from laborlake.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -49,3 +51,13 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that documents repeat from documents of smaller id."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def sources_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in an order that mixes their sources by tempered weights."""
+    return mix_sources(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
