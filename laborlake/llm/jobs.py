@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from laborlake.llm.decontamination import contained_items
 from laborlake.llm.language_id import fit_language_model, identify_languages
 from laborlake.llm.near_duplicates import near_duplicates
+from laborlake.llm.quality import fit_quality, score_quality
 from laborlake.llm.repeated_passages import repeated_passages
 from laborlake.llm.source_mixing import mix_sources
 from laborlake.llm.token_lengths import token_length_histogram
@@ -61,3 +62,11 @@ def sources_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality(documents, _table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(documents, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
