@@ -10,6 +10,8 @@ before; a document uses the three levels that hold a few of its terms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -67,6 +69,18 @@ def _fingerprint(terms: np.ndarray, seeds: np.ndarray) -> str:
     return f"{level:02x}" + out.astype(">u2").tobytes().hex()
 
 
+def fingerprint_texts(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
+    """Fingerprints of the texts of one Arrow batch; see ``add_fingerprints``."""
+    seeds = np.random.default_rng(3).integers(1, 2**63, SUBSETS, dtype=np.uint64)
+    prints = []
+    for terms in _terms(texts):
+        if len(lexicon) and len(terms):
+            kept = terms[lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms]
+            terms = kept if len(kept) else terms
+        prints.append(_fingerprint(terms, seeds))
+    return prints
+
+
 def add_fingerprints(documents: DataFrame, lexicon: np.ndarray, column: str = "fingerprint") -> DataFrame:
     """``documents`` (needs ``text``) with a fingerprint in ``column``, which it
     replaces if it exists.
@@ -76,24 +90,22 @@ def add_fingerprints(documents: DataFrame, lexicon: np.ndarray, column: str = "f
     text without any term of the lexicon uses all its terms; NULL reads as an
     empty text, whose hashes are all 0000. Equal texts get equal fingerprints.
     """
-    seeds = np.random.default_rng(3).integers(1, 2**63, SUBSETS, dtype=np.uint64)
 
     def add(batches):
         for batch in batches:
-            prints = []
-            for terms in _terms(batch["text"]):
-                if len(lexicon) and len(terms):
-                    kept = terms[lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms]
-                    terms = kept if len(kept) else terms
-                prints.append(_fingerprint(terms, seeds))
-            yield pa.RecordBatch.from_pydict({n: batch[n] for n in batch.schema.names} | {column: pa.array(prints, pa.string())})
+            prints = pa.array(fingerprint_texts(batch["text"], lexicon), pa.string())
+            yield pa.RecordBatch.from_pydict({n: batch[n] for n in batch.schema.names} | {column: prints})
 
     rest = documents.drop(column)
     return rest.mapInArrow(add, rest.withColumn(column, F.lit("").cast("string")).schema)
 
 
-def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+def compare_fingerprints(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
+    """``likeness`` of each pair of fingerprints."""
+
     def read(prints):
+        if not len(prints):
+            return np.zeros(0, int), np.zeros((0, LEVELS, SUBSETS), int)
         raw = np.frombuffer(bytes.fromhex("".join(prints)), np.uint8).reshape(len(prints), -1)
         return raw[:, 0].astype(int), raw[:, 1:].copy().view(">u2").reshape(-1, LEVELS, SUBSETS)
 
@@ -106,11 +118,11 @@ def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
         some = (left > 0) | (right > 0)
         used[rows] = some.sum((1, 2))
         equal[rows] = (some & (left == right)).sum((1, 2))
-    return pd.Series(np.where(used > 0, equal / np.maximum(used, 1), (a.to_numpy() == b.to_numpy()) * 1.0))
+    return np.where(used > 0, equal / np.maximum(used, 1), np.array([x == y for x, y in zip(a, b)], float))
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal hashes between two fingerprint columns, over the subsets
     that either document has a term of: 1 for equal fingerprints, 0 for documents
     whose sizes differ more than their levels cover."""
-    return F.pandas_udf(_likeness, "double")(a, b)
+    return F.pandas_udf(lambda x, y: pd.Series(compare_fingerprints(x, y)), "double")(a, b)
