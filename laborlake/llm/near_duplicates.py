@@ -195,7 +195,7 @@ def near_duplicates(
     apart = stored(placed.join(main, "key").where("component != main").select("key", "node"), "apart")
     near = placed.join(apart.select("key").distinct(), "key", "left_semi").select("node", "component").distinct()
     more = _confirmed(_pairs_by_rare_shingles(apart, near, sets, percent), sets, percent)
-    found = connected_components(links.unionAll(more))
+    found = connected_components(found.unionAll(more))
 
     first = nodes.join(found, "node").select("set_id", "component", F.col("doc_id").alias("first_id"))
     smallest = first.groupBy("component").agg(F.min("first_id").alias("linked_id"))
