@@ -65,8 +65,3 @@ def to_period(c: Column | str) -> Column:
     timestamp, brought to a date.  Unreadable text raises (ANSI ``to_date``)."""
     col = _col(c)
     return F.to_date(F.substring(col.cast("string"), 1, 10), "yyyy-MM-dd")
-
-
-def is_decimal_integer(c: Column | str) -> Column:
-    """True when the text is an optional minus sign followed by digits."""
-    return _col(c).rlike(INTEGER_PATTERN)

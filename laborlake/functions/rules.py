@@ -14,9 +14,3 @@ def hire_flag(sign: Column | str) -> Column:
     """
     s = F.col(sign) if isinstance(sign, str) else sign
     return F.when(s == 1, F.lit(1)).otherwise(F.lit(0)).cast("int")
-
-
-def movement_flags(sign: Column | str) -> tuple[Column, Column]:
-    """(admissoes, desligamentos) integer flags that always add up to 1."""
-    h = hire_flag(sign)
-    return h.alias("admissoes"), (F.lit(1) - h).cast("int").alias("desligamentos")

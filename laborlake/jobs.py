@@ -154,15 +154,16 @@ def _written_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def star_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flows by region and state labels and month, read through the written star."""
-    t = _written_star(spark, data_dir)
-    return reports.star_state_month(t["tabela_fato"], t["tabela_dim_localizacao"])
+    """Flows by region and state labels and month: the fact's counts joined to the location dimension."""
+    dim = star.build_dim_location(bronze(spark, data_dir), codebook(spark, data_dir))
+    return reports.star_state_month(fact_counts(spark, data_dir), materialize(dim))
 
 
 def star_section_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flows by the occupation dimension's section label and year, through the written star."""
-    t = _written_star(spark, data_dir)
-    return reports.star_section_year(t["tabela_fato"], t["tabela_dim_ocupacao"])
+    """Flows by the occupation dimension's section label and year: the fact's counts joined to the dimension."""
+    dim = star.build_dim_occupation(bronze(spark, data_dir), codebook(spark, data_dir))
+    counts = fact_counts(spark, data_dir).drop("secao")
+    return reports.star_section_year(counts, materialize(dim))
 
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +181,7 @@ def dimension_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFra
 
 def decoded_label_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard slices: flows per month and label of each decoded attribute."""
-    return reports.decoded_label_monthly_counts(fact(spark, data_dir))
+    return reports.decoded_label_monthly_counts(fact_counts(spark, data_dir), codebook(spark, data_dir))
 
 
 def salary_by_occupation_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,8 +341,9 @@ def forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_naive_forecast_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-coefficient seasonal ARIMA forecast of every occupation series,
     zero-filled over the common span: thousands of skewed series handled by
-    joins and windows, with no per-series Python."""
-    by_occ = reports.balance_by_occupation(fact_counts(spark, data_dir)).where("ocupacao_id IS NOT NULL")
+    joins and windows, with no per-series Python.  Movements without an
+    occupation are a series of their own."""
+    by_occ = reports.balance_by_occupation(fact_counts(spark, data_dir))
     filled = materialize(series.zero_fill(materialize(by_occ), "ocupacao_id"))
     return series.seasonal_naive_forecast(filled, ["ocupacao_id"])
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.text import ascii_fold
 from laborlake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from laborlake.session import materialize
 
 # Domains with at most this many codes are looked up as literal maps.
 INLINE_MAX_ENTRIES = 256
@@ -52,7 +53,9 @@ class Codebook:
     """
 
     def __init__(self, df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, max_inline_entries: int = INLINE_MAX_ENTRIES):
-        self.df = df.persist()
+        # not persisted: Spark would match a later read of the same path to the
+        # cached labels, even after the files changed
+        self.df = materialize(df)
         self.max_broadcast_rows = max_broadcast_rows
         self.max_inline_entries = max_inline_entries
         self._sizes: dict[str, int] | None = None
@@ -155,11 +158,6 @@ def decode_replace(df: DataFrame, codebook: DataFrame | Codebook, columns: Mappi
     return joined.select(*cols)
 
 
-def decode_append(df: DataFrame, codebook: DataFrame | Codebook, columns: Iterable[str], suffix: str = "_descricao") -> DataFrame:
-    """Add ``<col><suffix>`` labels next to the codes, keeping the codes."""
-    return lookup_labels(df, codebook, {f"{c}{suffix}": (c, F.col(c)) for c in columns})
-
-
 def codebook_label_changes(layout_rows: DataFrame) -> DataFrame:
     """Codes whose folded label differs between workbook rows.
 

@@ -166,7 +166,8 @@ def adf_test(series: DataFrame, status: DataFrame | None, keys: Sequence[str] =
         if st == "ok":
             r = tsm.adf(pdf[value].to_numpy(dtype=float))
             row.update(r)
-            row["estacionaria"] = bool(r["p_valor"] <= alpha)
+            row["estacionaria"] = None if r["p_valor"] is None else bool(r["p_valor"] <= alpha)
+            st = "degenerada" if r["p_valor"] is None else st
         else:
             row.update({"estatistica": None, "p_valor": None, "lags": None, "observacoes": None, "estacionaria": None})
         row["status"] = st if st is not None else "ok"

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from laborlake.operators import sarima_math as sm
 from laborlake.operators.joins import counted_broadcast
 from laborlake.operators.diagnostics import SERIES_KEY, _keyed, _schema_fields, _shipped, _spread
+from laborlake.session import materialize
 
 PARAMS = ["phi", "theta", "phi_sazonal", "theta_sazonal"]
 FIT_FIELDS = [
@@ -48,6 +49,9 @@ def _fit_one(y: np.ndarray, status: str | None) -> dict:
         return {**{p: None for p in PARAMS}, "sigma2": None, "loglik": None, "n_obs": None, "status": status}
     try:
         r = sm.fit(y)
+        if not np.isfinite(r["loglik"]):
+            # every difference is zero: no variance to estimate
+            return {**{p: None for p in PARAMS}, "sigma2": None, "loglik": None, "n_obs": r["n_obs"], "status": "sem_variacao"}
         r["status"] = "ok"
         return r
     except Exception as exc:
@@ -93,10 +97,12 @@ def sarima_predict(
     ``start..end`` (absolute, or relative to each series' length through
     the offsets), conditioned on observations before ``start`` only, with
     each series' fitted coefficients.  Series whose fit is not 'ok' give no
-    rows."""
+    rows, and an absolute ``end`` stops at the last position a series has."""
     df, gk = _keyed(series, keys)
     f = fits if keys else fits.withColumn(SERIES_KEY, F.lit("nacional"))
-    joined = df.select(*gk, "pos", value).join(counted_broadcast(f.select(*gk, *PARAMS, "status")), list(gk), "inner")
+    # stored first: counting the fits must not run every fit twice
+    f = materialize(f.select(*gk, *PARAMS, "status"))
+    joined = df.select(*gk, "pos", value).join(counted_broadcast(f), list(gk), "inner")
     schema = T.StructType(_schema_fields(df, gk) + [T.StructField("pos", T.IntegerType()), T.StructField("previsao", T.DoubleType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -106,6 +112,10 @@ def sarima_predict(
             return pd.DataFrame(columns=cols)
         y = pdf[value].to_numpy(dtype=float)
         s, e = _window(len(y), start, end, start_offset, end_offset)
+        if end is not None:
+            e = min(e, len(y) - 1)
+        if s > e:
+            return pd.DataFrame(columns=cols)
         params = pdf[PARAMS].iloc[0].to_numpy(dtype=float)
         pred = sm.predict(y, params, s, e)
         out = pd.DataFrame({"pos": np.arange(s, e + 1, dtype="int32"), "previsao": pred})

@@ -63,15 +63,13 @@ def zero_fill(by_key: DataFrame, key: str, measures: Sequence[str] = ("admissoes
     earliest to the latest month over all series; added months carry zeros
     and ``preenchido = true``.  ``pos`` is the month's place in the span.
 
-    The span comes from a window over the aggregated key-month rows (at most
-    keys x months of them); each key's months are generated with ``sequence``
-    and joined back on (key, month)."""
-    everything = Window.partitionBy()
-    bounds = by_key.select(key, F.min(DATE).over(everything).alias("lo"), F.max(DATE).over(everything).alias("hi"))
-    spans = bounds.groupBy(key).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select(
-        key, "lo", F.explode(F.sequence("lo", "hi", one_month())).alias(DATE)
-    )
-    joined = spans.join(by_key.select(key, DATE, *measures), [key, DATE], "left")
+    The span is one row, broadcast to the distinct keys; each key's months are
+    generated with ``sequence`` and joined back on (key, month).  NULL is a key
+    like any other."""
+    span = by_key.agg(F.min(DATE).alias("lo"), F.max(DATE).alias("hi"))
+    months = by_key.select(key).distinct().join(F.broadcast(span)).select(key, "lo", F.explode(F.sequence("lo", "hi", one_month())).alias(DATE))
+    known = by_key.select(F.col(key).alias("_key"), F.col(DATE).alias("_month"), *measures)
+    joined = months.join(known, F.col(key).eqNullSafe(F.col("_key")) & (F.col(DATE) == F.col("_month")), "left")
     filled = [F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
     return joined.select(
         key,
@@ -142,12 +140,15 @@ def seasonal_naive_forecast(series: DataFrame, keys: Sequence[str], start_offset
     D = y[start-1] - y[start-1-period]; so the prediction at t is
     y[b] + k*D with k = ceil((t - start + 1) / period) and b = t - k*period,
     the last observed position of the same season.  This is an equi-join of
-    the predicted positions to the observed ones - no recursion."""
+    the predicted positions to the observed ones - no recursion.
+
+    A series too short to show a year-on-year change before ``start`` keeps its
+    rows, with a NULL ``previsao``.  NULL is a key like any other."""
     n = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(DATE).alias("_last"))
     start = F.col("_n") + start_offset
     targets = n.select(
-        *keys, "_n", "_last", start.alias("_start"), F.explode(F.sequence(start, F.col("_n") + end_offset)).alias("t")
-    ).where(F.col("_start") >= period + 1)
+        *keys, "_n", "_last", start.alias("_start"), F.explode(F.sequence(F.greatest(start, F.lit(0)), F.col("_n") + end_offset)).alias("t")
+    )
     k = F.ceil((F.col("t") - F.col("_start") + 1) / F.lit(period)).cast("int")
     targets = targets.withColumn("_k", k).withColumn("_b", F.col("t") - F.col("_k") * period)
     targets = targets.withColumn("_lp", F.col("_start") - 1).withColumn("_pp", F.col("_start") - 1 - period)
@@ -158,16 +159,21 @@ def seasonal_naive_forecast(series: DataFrame, keys: Sequence[str], start_offset
             cols.append(F.col(DATE).alias(date_name))
         return series.select(*cols)
 
-    out = (
-        targets.join(values("_b", "_y"), [*keys, "_b"])
-        .join(values("_lp", "_ly"), [*keys, "_lp"])
-        .join(values("_pp", "_py"), [*keys, "_pp"])
-        .join(values("t", "_obs", "_date"), [*keys, "t"], "left")
-    )
+    def observed(rows: DataFrame, at: str, side: DataFrame) -> DataFrame:
+        right = side.withColumnsRenamed({k: f"_r_{k}" for k in [*keys, at]})
+        same = F.col(at) == F.col(f"_r_{at}")
+        for key in keys:
+            same = same & F.col(key).eqNullSafe(F.col(f"_r_{key}"))
+        return rows.join(right, same, "left").drop(*[f"_r_{k}" for k in [*keys, at]])
+
+    out = observed(targets, "_b", values("_b", "_y"))
+    out = observed(out, "_lp", values("_lp", "_ly"))
+    out = observed(out, "_pp", values("_pp", "_py"))
+    out = observed(out, "t", values("t", "_obs", "_date"))
     date = F.coalesce(F.col("_date"), F.add_months(F.col("_last"), (F.col("t") - F.col("_n") + 1).cast("int")))
     return out.select(
         *keys,
         F.col("t").cast("int").alias("pos"),
         date.alias(DATE),
-        (F.col("_y") + F.col("_k") * (F.col("_ly") - F.col("_py"))).cast("bigint").alias("previsao"),
+        F.when(F.col("_start") > period, F.col("_y") + F.col("_k") * (F.col("_ly") - F.col("_py"))).cast("bigint").alias("previsao"),
     )

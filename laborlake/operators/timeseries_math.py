@@ -136,6 +136,9 @@ def adf(y: np.ndarray, maxlag: int | None = None, fixed_lag: int | None = None)
     X, yv = _adf_design(y, p, p + 1)
     N, k = X.shape
     beta, rss = _ols(X, yv)
+    if N <= k or np.linalg.matrix_rank(X) < k or rss <= 1e-12 * float(yv @ yv):
+        # collinear or perfectly explained: the statistic is not defined
+        return {"estatistica": None, "p_valor": None, "lags": None, "observacoes": None}
     sigma2 = rss / (N - k)
     cov = sigma2 * np.linalg.inv(X.T @ X)
     tau = float(beta[1] / math.sqrt(cov[1, 1]))

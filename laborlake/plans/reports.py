@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from laborlake.functions.parsing import decimal_comma_text, parse_decimal_comma, parse_year_month
 from laborlake.functions.rules import hire_flag
 from laborlake.operators.aggregate import flow_totals, movement_rows
-from laborlake.operators.codebook import Codebook, as_codebook, lookup_labels
+from laborlake.operators.codebook import Codebook, as_codebook, code_text, literal_map, lookup_labels
 from laborlake.operators.joins import counted_broadcast
 from laborlake.plans.star import FACT_DECODED
 
@@ -112,19 +112,18 @@ def late_filing_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
-def decoded_label_monthly_counts(fact: DataFrame) -> DataFrame:
+def decoded_label_monthly_counts(measures: DataFrame, codebook: DataFrame | Codebook) -> DataFrame:
     """Dashboard slices: for each of the 14 decoded attributes, flows per
-    (month, label).  The attributes are unpivoted inside the scan stage and
-    combined map-side, so the shuffle carries at most
-    attributes x months x labels rows per task."""
-    attrs = list(FACT_DECODED.values())
-    stacked = fact.select(
-        DATE,
-        "admissoes",
-        "desligamentos",
-        F.explode(F.array(*[F.struct(F.lit(a).alias("atributo"), F.col(a).alias("rotulo")) for a in attrs])).alias("p"),
-    ).select("p.atributo", DATE, "p.rotulo", "admissoes", "desligamentos")
-    return flow_totals(stacked, ["atributo", DATE, "rotulo"], count_rows=False)
+    (month, label).  Movements are counted by raw code first, combined
+    map-side; only those few thousand counts are labelled, and then summed
+    again, since codes may share a label."""
+    cb = as_codebook(codebook)
+    cb.require(FACT_DECODED)
+    codes = [F.struct(F.lit(a).alias("dominio"), code_text(a).alias("codigo")) for a in FACT_DECODED]
+    stacked = measures.select(DATE, "admissoes", "desligamentos", F.explode(F.array(*codes)).alias("p"))
+    coded = flow_totals(stacked.select(DATE, "admissoes", "desligamentos", "p.*"), ["dominio", DATE, "codigo"], count_rows=False)
+    labelled = coded.join(cb.all_domains(), ["dominio", "codigo"], "left").withColumn("atributo", literal_map(FACT_DECODED)[F.col("dominio")])
+    return flow_totals(labelled.select("atributo", DATE, "rotulo", "admissoes", "desligamentos"), ["atributo", DATE, "rotulo"], count_rows=False)
 
 
 def salary_by_occupation_year(fact: DataFrame) -> DataFrame:

@@ -148,6 +148,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
         .write.mode(mode)
         .partitionBy(*partition_by)
         .option("compression", "snappy")
+        .option("partitionOverwriteMode", "static")
         .parquet(path)
     )
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from laborlake.operators.aggregate import movement_rows
 from laborlake.operators.codebook import Codebook, as_codebook
 from laborlake.plans.star import FACT_PARTITIONS, build_fact
+from laborlake.streaming.ingest import ANY_FILE_AGE
 from laborlake.streaming.snapshots import SnapshotTable
 
 MONTHLY_SCHEMA = T.StructType(
@@ -35,7 +36,7 @@ MONTHLY_SCHEMA = T.StructType(
 
 
 def movement_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 from laborlake.sources.old_layout import apply_mapping, csv_options, landing_dirs, raw_schema
 
 
+# Copied files may keep old timestamps; without this a file much older than the
+# newest one seen would be skipped for good.
+ANY_FILE_AGE = "36500d"
+
+
 def ingest_incremental(
     spark: SparkSession,
     src: str,
@@ -29,7 +34,7 @@ def ingest_incremental(
 ) -> None:
     """Convert the files under ``src`` (``year/month/file`` by default) not
     converted before, appending their rows under ``dst``."""
-    reader = spark.readStream.schema(raw_schema()).options(**csv_options(sep, encoding))
+    reader = spark.readStream.schema(raw_schema()).options(**csv_options(sep, encoding)).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.csv(f"{src.rstrip('/')}/{depth_glob}")

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,9 +37,14 @@ class SnapshotTable:
         self._state: tuple[int | None, frozenset[str], str | None] | None = None
 
     def _ledger(self) -> DataFrame | None:
+        """The stored ledger, or None if the table has none yet; any other
+        failure to read it is raised, since a table taken for new would be
+        started over."""
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except Exception:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _load(self) -> tuple[int | None, frozenset[str], str | None]:
