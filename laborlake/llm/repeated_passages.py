@@ -45,7 +45,7 @@ def _chunks(bits: int):
         for batch in batches:
             for part in flat_text.text_slices(batch["text"]):
                 end = _cuts(part.data, part.offsets, bits)
-                start = np.concatenate([[0], end[:-1]]).astype(np.int64)
+                start = np.concatenate([[0], end]).astype(np.int64)[: len(end)]
                 row = np.searchsorted(part.offsets, start, "right") - 1
                 digest = flat_text.SpanHasher(part.data)(start, end)
                 words = flat_text.split_words(part.data, part.offsets).start
