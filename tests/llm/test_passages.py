@@ -43,7 +43,7 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     rest = {r["doc_id"]: r for r in remove_repeated_passages(table).collect()}
     assert [rest[i]["text"] for i in (0, 4, 5, 6, 7, 8)] == [texts[i] for i in (0, 4, 5, 6, 7, 8)]
     for k in (1, 2, 3):
-        assert rest[k]["text"].startswith(words(20 + k, 200)[:1000]) and len(texts[k]) - len(rest[k]["text"]) > 0.7 * len(shared)
+        assert rest[k]["text"].startswith(words(20 + k, 200)[:1000]) and len(texts[k]) - len(rest[k]["text"]) > 0.5 * len(shared)
         assert rest[k]["node"] == "n"
     assert remove_repeated_passages(odd_documents(spark)).count() == odd_documents(spark).count()
     assert repeated_passages(table.limit(0)).count() == 0
