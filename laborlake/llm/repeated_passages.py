@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.llm import flat_text
-from laborlake.llm.storage import stored
 
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -69,9 +68,8 @@ def _repeats(documents: DataFrame, least_words: int, bits: int) -> DataFrame:
     """Chunks that belong to another document, in runs of ``least_words`` words
     or more. ``run`` is where the chunk's run starts."""
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    chunks = stored(
-        texts.where("doc_id is not null").mapInArrow(_chunks(bits), "doc_id bigint, start int, size int, words int, digest bigint"), "chunks"
-    )
+    # cut twice rather than stored: chunks take more room than the texts do
+    chunks = texts.where("doc_id is not null").mapInArrow(_chunks(bits), "doc_id bigint, start int, size int, words int, digest bigint")
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last")
     repeats = chunks.join(shared, "digest").where("doc_id > owner").distinct()
     before = Window.partitionBy("doc_id").orderBy("start", "size", "digest")
