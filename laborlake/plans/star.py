@@ -135,20 +135,20 @@ def build_dim_occupation(bronze: DataFrame, codebook: DataFrame | Codebook) -> D
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite", only_written: bool = False) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
     A ``rebalance`` hint on the partition columns lets AQE size the write
     tasks, so a hot partition value is split across tasks and small values
     do not each leave a scatter of tiny files.  ``overwrite`` replaces the
-    whole table.
+    whole table, or with ``only_written`` the partitions that ``df`` has rows of.
     """
     (
         df.hint("rebalance", *partition_by)
         .write.mode(mode)
         .partitionBy(*partition_by)
         .option("compression", "snappy")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if only_written else "static")
         .parquet(path)
     )
 
