@@ -49,6 +49,21 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert repeated_passages(table.limit(0)).count() == 0
 
 
+def test_every_passage_is_found_from_end_to_end(spark):
+    passages = [words(300 + k, 20 + k % 40) for k in range(80)] + ["same " * 59 + "same", "to and fro " * 19 + "to and fro"]
+    first = [f"{words(1000 + k, 30)} {p} {words(2000 + k, 30)}" for k, p in enumerate(passages)]
+    # an earlier document has only the middle of some passages
+    parts = [" ".join(p.split()[5:-5]) for p in passages[:80:4]]
+    later = [f"{words(3000 + k, 25)} é {p} {words(4000 + k, 25)}" for k, p in enumerate(passages)]
+    table = documents(spark, parts + first + later)
+    begin = len(parts) + len(first)
+    want = {(begin + k, len(t[: t.index(p)].encode()), len(p), len(p.split())) for k, (t, p) in enumerate(zip(later, passages))}
+    got = {(r["doc_id"], r["start"], r["size"], r["words"]) for r in repeated_passages(table).where(f"doc_id >= {begin}").collect()}
+    assert got == want
+    rest = {r["doc_id"]: r["text"] for r in remove_repeated_passages(table).collect()}
+    assert all(rest[begin + k] == t.replace(p, "") for k, (t, p) in enumerate(zip(later, passages)))
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     texts = [words(k, 150 + 10 * k) for k in range(60)]
     table = documents(spark, [*texts, texts[3], None, ""])
