@@ -19,9 +19,12 @@ from laborlake.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject texts without a recognisable language; ``lang`` becomes the
-    predicted language of the others."""
-    found = identify_languages(docs, fit_language_model(docs))
+    """Reject texts without a letter; ``lang`` becomes the predicted language of
+    the others, or stays as it is if no document has one to learn from."""
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
