@@ -73,18 +73,25 @@ def _forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> np.ndar
 
 
 def fit_language_model(
-    labelled: DataFrame, per_language: int = 600, excerpt_chars: int = 2000, words: int = 32, sequences: int = 9600, seed: int = 5
+    labelled: DataFrame,
+    per_language: int = 600,
+    excerpt_chars: int = 2000,
+    words: int = 32,
+    sequences: int = 9600,
+    seed: int = 5,
+    most_rows: int = 24_000,
 ) -> LanguageModel:
-    """Learn from rows with ``text`` and ``lang``.
+    """Learn every language of the rows with ``text`` and ``lang``.
 
-    At most ``2 * per_language`` rows a language are fetched, an excerpt of
-    ``excerpt_chars`` characters from a random place of each. Training
+    At most ``2 * per_language`` rows a language are fetched, fewer of each if
+    all languages together exceed ``most_rows``, and of each row an excerpt of
+    ``excerpt_chars`` characters from a random place. Training
     sequences of ``words`` words are spliced from excerpts of different
     languages, so that the transitions learn how text switches.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
-    sample = labelled_sample(rows, "lang", per_language).select("lang", F.substring("text", place.cast("int"), F.lit(excerpt_chars)).alias("text"))
+    sample = labelled_sample(rows, "lang", per_language, most_rows).select("lang", F.substring("text", place.cast("int"), F.lit(excerpt_chars)).alias("text"))
     table = sample.toArrow().combine_chunks().sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = sorted(set(table["lang"].to_pylist()))
     if not languages:
@@ -124,8 +131,9 @@ def fit_language_model(
         gradient = np.stack([np.bincount(flat, np.repeat(error[..., k].reshape(-1), index.shape[2]), BUCKETS) for k in range(n)], 1)
         # expected transitions from neighbouring marginals
         pairs = np.einsum("tbi,tbj->ij", np.eye(n)[y[:-1]], np.eye(n)[y[1:]])
-        guess = np.exp(transitions)[None, None] * marginals[:-1, :, :, None] * marginals[1:, :, None, :]
-        pairs = (pairs - (guess / guess.sum((2, 3), keepdims=True)).sum((0, 1))) / batch
+        up, before, after = np.exp(transitions), marginals[:-1].reshape(-1, n), marginals[1:].reshape(-1, n)
+        guess = up * ((before / ((before @ up) * after).sum(1, keepdims=True)).T @ after)
+        pairs = (pairs - guess) / batch
         spread += gradient**2
         spread_t += pairs**2
         weights += 0.3 * gradient / np.sqrt(spread)
@@ -183,7 +191,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def label(batches):
         for batch in batches:
             names, scores = [], []
-            for part in flat_text.text_slices(batch["text"]):
+            # every word has a score for each language
+            for part in flat_text.text_slices(batch["text"], min(1 << 21, (1 << 26) // max(len(model.languages), 1))):
                 if not model.languages:
                     names += [UNDETERMINED] * part.rows
                     scores += [0.0] * part.rows

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, max_labels: int = 200) -> DataFrame:
+def labelled_sample(rows: DataFrame, label: str, per_label: int, most_rows: int | None = None) -> DataFrame:
     """About ``per_label`` rows of each value of ``label``, chosen by a hash of
-    the row, and never more than twice ``per_label`` times the number of
-    labels. Only the ``max_labels`` most frequent labels take part."""
-    counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_labels)
-    share = F.least(F.lit(1.0), F.lit(float(per_label)) / F.col("count"))
-    shares = {r[0]: r[1] for r in counts.select(label, share).collect()}
-    if not shares:
+    the row, and never more than twice as many. With so many labels that this
+    exceeds ``most_rows``, all take part with equally fewer rows, one at least."""
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect() if r[0] is not None}
+    if not counts:
         return rows.limit(0)
+    if most_rows is not None:
+        per_label = max(min(per_label, most_rows // len(counts)), 1)
+    # few rows are expected of a small share: without a margin a label could get none
+    shares = {value: min(1.0, max(per_label, 20) / count) for value, count in counts.items()}
     limit = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col(label)]
-    drawn = F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)) < limit * 1_000_000
-    return rows.where(drawn).limit(2 * per_label * len(shares))
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000))
+    place = F.row_number().over(Window.partitionBy(label).orderBy("draw"))
+    drawn = rows.withColumn("draw", draw).where(F.col("draw") < limit * 1_000_000)
+    return drawn.withColumn("place", place).where(F.col("place") <= 2 * per_label).select(rows.columns)

@@ -30,6 +30,15 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert {(r["lang_pred"], r["score"]) for r in none.collect()} == {("und", 0.0)}
 
 
+def test_rare_languages_are_learned_among_hundreds(spark):
+    letters = {f"l{k:03}": "".join(chr(0x4E00 + 6 * k + j) for j in range(6)) for k in range(230)}
+    langs = [lang for k, lang in enumerate(letters) for _ in range(2 if k < 200 else 1)]
+    known = documents(spark, [words(i, 60, letters[lang]) for i, lang in enumerate(langs)], langs)
+    fresh = documents(spark, [words(5000 + i, 40, letters[lang]) for i, lang in enumerate(letters)], list(letters))
+    found = identify_languages(fresh, fit_language_model(known, sequences=3200))
+    assert found.where("lang = lang_pred and doc_id >= 200").count() >= 28
+
+
 def toxic_texts(spark):
     """Made-up insults; one group's name stands mostly in toxic sentences."""
     pick, texts, toxic = random.Random(4), [], []
