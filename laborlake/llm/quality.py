@@ -1,8 +1,9 @@
 """Document quality by co-training two classifiers.
 
 One classifier sees statistics of the text, the other only the page's metadata
-(source, declared language, length). In each round either one labels the
-unlabelled documents it is sure of for the other to learn from. At the end
+(source, declared language, length). In each round either one labels those of
+all unlabelled documents that it is sure of for the other to learn from; only
+sums over them leave the executors. At the end
 both views' scores are calibrated together on labelled rows that neither saw.
 """
 
@@ -25,6 +26,7 @@ _SOURCES, _LANGUAGES, _LENGTHS = 1024, 64, 32
 _METADATA_SIZE = _SOURCES + _LANGUAGES + _LENGTHS
 _UPPER, _DIGIT, _SYMBOL = (np.array([test(chr(c)) and c < 128 for c in range(256)]) for test in (str.isupper, str.isdigit, lambda c: c in "#$%&*+/<=>@[\\]^_`{|}~"))
 STATISTICS = 10
+_TEXT_SIZE = STATISTICS * _BINS
 
 
 @dataclass
@@ -80,16 +82,73 @@ def _metadata() -> Column:
     return F.array(*[c.cast("int") for c in (source, language, length + _SOURCES + _LANGUAGES)])
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as rows."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1) if len(lists) else np.zeros((0, 1), np.int32)
+
+
 def _logit(index: np.ndarray, model: tuple[np.ndarray, float]) -> np.ndarray:
     return model[0][index].sum(1) + model[1]
 
 
-def _fit(index: np.ndarray, target: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Fit with both classes at equal weight, so that a view that knows nothing
-    is sure of nothing."""
-    weight = np.where(target == 1, 1 / max(target.sum(), 1), 1 / max((1 - target).sum(), 1))
+def _fit_metadata(index: np.ndarray, target: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, float]:
+    """Fit on ``count`` documents of each row with both classes at equal weight,
+    so that a view that knows nothing is sure of nothing."""
+    weight = count / np.maximum(np.bincount(target.astype(int), count, 2), 1)[target.astype(int)]
     begin = np.arange(len(target) + 1) * index.shape[1]
-    return fit_logistic(index.reshape(-1), begin, target, size, weight, ridge=1e-3)
+    return fit_logistic(index.reshape(-1), begin, target, _METADATA_SIZE, weight, ridge=1e-3)
+
+
+def _taught(index: np.ndarray, teachers: list[tuple[np.ndarray, float]], sure: float) -> np.ndarray:
+    """The label that the first sure one of a view's models gives, -1 without one."""
+    label = np.full(len(index), -1.0)
+    for model in reversed(teachers):
+        p = probability(_logit(index, model))
+        certain = np.abs(p - 0.5) >= sure - 0.5
+        label[certain] = p[certain] > 0.5
+    return label
+
+
+def _newton_sums(index: np.ndarray, target: np.ndarray, share: np.ndarray, model: tuple[np.ndarray, float]) -> np.ndarray:
+    """Slope and, below it, curvature of the text view's loss; the last feature
+    is the intercept. ``share`` is the weight of a document of either class."""
+    x = np.zeros((len(index), _TEXT_SIZE + 1))
+    x[np.arange(len(index))[:, None], index] = 1
+    x[:, -1] = 1
+    p, weight = probability(_logit(index, model)), share[target.astype(int)]
+    return np.concatenate([((p - target) * weight @ x)[None], (x * (p * (1 - p) * weight)[:, None]).T @ x])
+
+
+def _fit_text(
+    index: np.ndarray, target: np.ndarray, others: DataFrame, teachers: list, taught: np.ndarray, sure: float, model: tuple[np.ndarray, float]
+) -> tuple[np.ndarray, float]:
+    """Newton's method from ``model`` on labelled rows and on all ``others`` that
+    the metadata view has labelled, ``taught`` of either class. Both classes
+    have equal weight."""
+    share = 0.5 / np.maximum(np.bincount(target.astype(int), minlength=2) + taught, 1)
+    ridge = np.append(np.full(_TEXT_SIZE, 1e-3), 1e-6)
+    for _ in range(4 if taught.any() else 20):
+
+        def sums(batches, model=model):
+            total = np.zeros((_TEXT_SIZE + 2, _TEXT_SIZE + 1))
+            for batch in batches:
+                label = _taught(_matrix(batch["metadata"]), teachers, sure)
+                total += _newton_sums(_matrix(batch["bins"])[label >= 0], label[label >= 0], share, model)
+            cell = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(total.reshape(-1)[cell])], ["cell", "value"])
+
+        total = _newton_sums(index, target, share, model)
+        if taught.any():
+            found = others.mapInArrow(sums, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+            total += np.bincount(found["cell"], found["value"], total.size).reshape(total.shape)
+        weights = np.append(*model)
+        step = np.linalg.solve(total[1:] + np.diag(ridge), total[0] + ridge * weights)
+        # far from the optimum a full step can overshoot
+        weights = weights - step * min(1.0, 2 / max(np.abs(step).max(), 1e-9))
+        model = weights[:-1], float(weights[-1])
+        if np.abs(step).max() < 0.05:
+            break
+    return model
 
 
 def _calibrate(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -107,48 +166,67 @@ def _statistics_rows(batches):
         found = [_content_statistics(part) for part in flat_text.text_slices(batch["text"])]
         flat = np.concatenate(found).reshape(-1) if found else np.zeros(0)
         lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, STATISTICS, dtype=np.int32), flat)
-        yield pa.RecordBatch.from_arrays([batch["metadata"], batch["quality"], lists], ["metadata", "quality", "statistics"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["metadata"], lists], ["doc_id", "metadata", "statistics"])
 
 
-def fit_quality(
-    documents: DataFrame, labels: DataFrame, rows_per_label: int = 5000, unlabelled: int = 10_000, rounds: int = 5, sure: float = 0.95
-) -> QualityModel | None:
-    """Co-train on at most ``4 * rows_per_label`` labelled documents and about
-    ``unlabelled`` others; None if the labels do not have both values.
+def _binned(edges: np.ndarray):
+    def place(batches):
+        for batch in batches:
+            bins = _text_index(_matrix(batch["statistics"]), edges).astype(np.int32) if len(batch) else np.zeros((0, STATISTICS), np.int32)
+            lists = pa.ListArray.from_arrays(np.arange(0, bins.size + 1, STATISTICS, dtype=np.int32), bins.reshape(-1))
+            yield pa.RecordBatch.from_arrays([batch["metadata"], lists], ["metadata", "bins"])
+
+    return place
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, rows_per_label: int = 5000, rounds: int = 5, sure: float = 0.95) -> QualityModel | None:
+    """Co-train on at most ``4 * rows_per_label`` labelled documents and all
+    unlabelled ones; None if the labels do not have both values.
 
     ``documents`` has ``doc_id``, ``text``, ``source`` and ``lang``; ``labels`` has
     ``doc_id`` and ``quality`` (1 good, 0 bad; other rows are not used).
     """
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("doc_id is not null and quality in (0, 1)")
     chosen = F.broadcast(labelled_sample(labels, "quality", rows_per_label))
-    rows = documents.select("doc_id", "text", _metadata().alias("metadata"))
-    share = min(1.0, unlabelled / max(documents.count(), 1))
-    others = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000).limit(2 * unlabelled)
-    others = others.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
-    sample = rows.join(chosen, "doc_id").unionByName(others).select("text", "metadata", "quality")
-    sample = stored(sample.mapInArrow(_statistics_rows, "metadata array<int>, quality int, statistics array<double>"), "quality-sample").toPandas()
-    sample = sample.iloc[np.lexsort([[str(list(x)) for x in sample["statistics"]]])] if len(sample) else sample
-
-    known = sample["quality"].notna().to_numpy()
-    target = sample["quality"].fillna(0).to_numpy(float)
-    if len(set(target[known])) < 2:
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), _metadata().alias("metadata"))
+    rows = stored(rows.mapInArrow(_statistics_rows, "doc_id bigint, metadata array<int>, statistics array<double>"), "quality-statistics")
+    sample = rows.join(chosen, "doc_id").select("metadata", "quality", "statistics").toPandas()
+    if sample["quality"].nunique() < 2:
         return None
-    statistics, metadata = np.stack(sample["statistics"]), np.stack(sample["metadata"])
-    edges = np.quantile(statistics, np.arange(1, _BINS) / _BINS, axis=0).T
-    views = (_text_index(statistics, edges), metadata)
-    sizes = (STATISTICS * _BINS, _METADATA_SIZE)
-    kept_back = known & (np.arange(len(known)) % 4 == 0)
-    taught = [np.where(known & ~kept_back, target, -1.0) for _ in views]
-    models = []
-    for turn in range(rounds + 1):
-        models = [_fit(view[own >= 0], own[own >= 0], size) for view, own, size in zip(views, taught, sizes)]
-        if turn < rounds:
-            for k in (0, 1):
-                p = probability(_logit(views[k], models[k]))
-                new = ~known & (taught[1 - k] < 0) & (np.abs(p - 0.5) >= sure - 0.5)
-                taught[1 - k][new] = p[new] > 0.5
+    sample = sample.iloc[np.lexsort([[str(list(x)) for x in sample["statistics"]]])]
+    inner = [k / _BINS for k in range(1, _BINS)]
+    edges = np.array(rows.agg(*[F.percentile_approx(F.col("statistics")[k], inner, 1000) for k in range(STATISTICS)]).first(), float)
+    others = stored(rows.join(labels.select("doc_id"), "doc_id", "left_anti").mapInArrow(_binned(edges), "metadata array<int>, bins array<int>"), "quality-unlabelled")
+    pages = others.groupBy("metadata").count().toPandas()
+    page_index = np.array(pages["metadata"].tolist(), int).reshape(len(pages), 3)
+
+    target = sample["quality"].to_numpy(float)
+    views = _text_index(np.stack(sample["statistics"]), edges), np.stack(sample["metadata"])
+    kept_back = np.arange(len(target)) % 4 == 0
+    text_index, metadata_index, known = views[0][~kept_back], views[1][~kept_back], target[~kept_back]
+    text_models, metadata_models = [], []
+    for _ in range(rounds + 1):
+        label = _taught(page_index, metadata_models, sure)
+        taught = np.array([pages["count"][label == k].sum() for k in (0, 1)])
+        start = text_models[-1] if text_models else (np.zeros(_TEXT_SIZE), 0.0)
+        text = _fit_text(text_index, known, others, list(metadata_models), taught, sure, start)
+
+        def by_text(batches, teachers=tuple(text_models)):
+            for batch in batches:
+                found = _taught(_matrix(batch["bins"]), teachers, sure)
+                yield pa.RecordBatch.from_arrays([batch["metadata"], pa.array(found)], ["metadata", "label"])
+
+        index, labelled, count = metadata_index, known, np.ones(len(known))
+        if text_models:
+            found = others.mapInArrow(by_text, "metadata array<int>, label double").where("label >= 0").groupBy("metadata", "label").count()
+            found = found.orderBy("metadata", "label").toPandas()
+            index = np.concatenate([index, np.array(found["metadata"].tolist(), int).reshape(len(found), 3)])
+            labelled, count = np.append(known, found["label"]), np.append(count, found["count"])
+        text_models.append(text)
+        metadata_models.append(_fit_metadata(index, labelled, count))
+    models = text_models[-1], metadata_models[-1]
     logits = np.stack([_logit(view, model) for view, model in zip(views, models)], 1)
-    return QualityModel(edges, models[0], models[1], _calibrate(logits[kept_back], target[kept_back]))
+    return QualityModel(edges, *models, _calibrate(logits[kept_back], target[kept_back]))
 
 
 def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:

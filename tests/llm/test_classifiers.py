@@ -87,3 +87,16 @@ def test_quality_is_learned_from_both_views(spark):
     assert scored.where((F.col("metadata_score") >= 0.5).cast("int") != F.col("quality")).count() == 0
     assert score_quality(odd_documents(spark), model).where("score between 0 and 1").count() == odd_documents(spark).count()
     assert {r["score"] for r in score_quality(table, fit_quality(table, labels.limit(0))).collect()} == {0.5}
+
+
+def test_quality_learns_from_every_unlabelled_document(spark):
+    good = F.col("doc_id") % 2 == 0
+    # a few documents among very many, all of them good
+    rare = good & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) >= 990_000)
+    text = F.when(good, F.concat_ws(" ", *[F.hex(F.xxhash64("doc_id", F.lit(k))) for k in range(9)])).otherwise(F.repeat(F.lit("spam $$$ "), 17))
+    table = spark.range(40_000).withColumnRenamed("id", "doc_id").withColumn("text", text).withColumn("lang", F.lit("xx"))
+    table = table.withColumn("source", F.when(rare & (F.col("doc_id") >= 400), "rare").otherwise("common"))
+    labels = table.where("doc_id < 400").select("doc_id", good.cast("int").alias("quality"))
+    probes = documents(spark, ["x" * 150] * 2, ["xx"] * 2, ["rare", "never seen"])
+    scores = {r["doc_id"]: r["metadata_score"] for r in score_quality(probes, fit_quality(table, labels)).collect()}
+    assert scores[0] > scores[1] + 0.1
