@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from laborlake.llm.decontamination import contained_items
 from laborlake.llm.language_id import fit_language_model, identify_languages
 from laborlake.llm.near_duplicates import near_duplicates
+from laborlake.llm.packing import pack_documents
 from laborlake.llm.quality import fit_quality, score_quality
 from laborlake.llm.repeated_passages import repeated_passages
 from laborlake.llm.source_mixing import mix_sources
@@ -70,3 +71,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = fit_quality(documents, _table(spark, data_dir, "labels").where(~held_out))
     return score_quality(documents, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+
+
+def documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in full training sequences of up
+    to 1,024 tokens, with a checksum of each piece."""
+    packed = pack_documents(_table(spark, data_dir, "documents"), special_tokens={"<|endoftext|>": 50256})
+    return packed.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
