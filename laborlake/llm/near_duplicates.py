@@ -3,7 +3,7 @@
 Each document is a set of word shingles with a signature of ``coordinates``
 minima, and is posted under every (coordinate, value) pair. Two documents of
 similarity 0.8 agree on about 0.8 of their coordinates; fewer than
-``matches`` agree for about one such pair in a million. So a document needs
+``matches`` agree for about four such pairs in a million. So a document needs
 posting only under the rarest of its values: whoever agrees with it on
 ``matches`` values meets it there too, and the long lists of common values are
 skipped. Every link is confirmed on the full shingle sets.
@@ -14,6 +14,8 @@ list's most typical node alone, and the connected components of those links
 are formed. Nodes that stay apart from their list's main component are then
 searched for by their rarest shingles: two sets that reach the threshold must
 share one of them, early enough in order of rarity to leave room for the rest.
+Before sets are compared, so are their parities: 1,024 bits, of which each
+shingle flips one, so two sets differ in as many shingles as bits at least.
 """
 
 from __future__ import annotations
@@ -43,6 +45,16 @@ def _set_id(distinct: np.ndarray) -> bytes:
     return a.tobytes() + b.tobytes()
 
 
+_PARITY_WORDS = 16
+
+
+def _parities(distinct: np.ndarray) -> np.ndarray:
+    """Whether an even or odd number of the set's hashes falls on each bit."""
+    bits = _PARITY_WORDS * 64
+    count = np.bincount((flat_text.mix(distinct) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(count.astype(np.uint8) & 1).view(np.int64)
+
+
 def _signatures(size: int, coordinates: int):
     factors = np.random.default_rng(7).integers(1, 2**63, coordinates, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -78,8 +90,9 @@ def _sets(size: int):
                 [
                     pa.array([_set_id(x) for x in sets], pa.binary()),
                     pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                    pa.array([_parities(x) for x in sets], pa.list_(pa.int64())),
                 ],
-                ["set_id", "shingles"],
+                ["set_id", "shingles", "parities"],
             )
 
     return build
@@ -96,7 +109,7 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for side in ("a", "b"):
-        pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     common = "size(array_intersect(set_a, set_b))"
     return pairs.where(_reaches(common, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
 
@@ -114,6 +127,7 @@ def _pairs_by_rare_shingles(apart: DataFrame, near: DataFrame, sets: DataFrame,
 
     With the shingles of every set in one order, rarest first, the first
     common one at positions i and j leaves at most min(n - i, m - j) in common.
+    Sets of n and m shingles that differ in d have (n + m - d) / 2 in common.
     """
     rows = near.join(sets, "node").select("node", "component", F.explode("shingles").alias("shingle"))
     holders = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
@@ -128,10 +142,12 @@ def _pairs_by_rare_shingles(apart: DataFrame, near: DataFrame, sets: DataFrame,
     early = early.select("node", "component", "n", "at", "s.shingle")
     smallest = early.groupBy("shingle").agg(F.min("n").alias("least_n"))
     early = early.join(smallest, "shingle").where(_reaches("n - at", F.col("n"), F.col("least_n"), percent))
-    early = stored(early, "rare-shingles")
+    early = stored(early.join(sets.select("node", "parities"), "node"), "rare-shingles")
     x, y = early.join(apart.select("node").distinct(), "node", "left_semi").alias("x"), early.alias("y")
     room = _reaches("least(x.n - x.at, y.n - y.at)", F.col("x.n"), F.col("y.n"), percent)
-    return _pairs(x.join(y, "shingle").where("x.component != y.component").where(room), "x.node", "y.node")
+    differ = " + ".join(f"bit_count(x.parities[{k}] ^ y.parities[{k}])" for k in range(_PARITY_WORDS))
+    alike = _reaches(f"(x.n + y.n - ({differ})) / 2", F.col("x.n"), F.col("y.n"), percent)
+    return _pairs(x.join(y, "shingle").where("x.component != y.component").where(room & alike), "x.node", "y.node")
 
 
 def near_duplicates(
@@ -177,10 +193,10 @@ def near_duplicates(
     sets = stored(
         texts.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("text")
-        .mapInArrow(_sets(shingle_words), "set_id binary, shingles array<bigint>")
+        .mapInArrow(_sets(shingle_words), "set_id binary, shingles array<bigint>, parities array<bigint>")
         .join(nodes.select("set_id", "node"), "set_id")
         .dropDuplicates(["node"])
-        .select("node", "shingles"),
+        .select("node", "shingles", "parities"),
         "shingle-sets",
     )
     members = nodes.select("node", "shared", F.explode("posted").alias("key"))

@@ -1,6 +1,8 @@
+import random
 import re
 from itertools import combinations
 
+from laborlake.llm import near_duplicates as module
 from laborlake.llm.components import connected_components
 from laborlake.llm.near_duplicates import near_duplicates
 
@@ -34,6 +36,26 @@ def test_groups_match_brute_force(spark):
     assert got == brute_force(texts)
 
 
+def test_a_large_group_is_not_paired_off(spark, monkeypatch):
+    """Copies of one text with one edit to eight: those with many are near none."""
+    pairs = []
+    search = module._pairs_by_rare_shingles
+    monkeypatch.setattr(module, "_pairs_by_rare_shingles", lambda *args: pairs.append(search(*args)) or pairs[-1])
+    whole, counts = words(1, 150).split(), []
+    for size in (300, 1200):
+        texts = []
+        for k in range(size):
+            pick, copy = random.Random(k), list(whole)
+            for at in pick.sample(range(150), 1 + k % 8):
+                copy[at] = words(pick.random(), 1)
+            texts.append(" ".join(copy))
+        got = {r[0]: tuple(r[1:]) for r in near_duplicates(documents(spark, texts), shingle_words=4).collect()}
+        counts.append(pairs[-1].count())
+        if size == 300:
+            assert got == brute_force(texts)
+    assert counts[1] <= 8 * max(counts[0], size // 8)
+
+
 def test_odd_rows_keep_one_row_each(spark):
     rows = near_duplicates(odd_documents(spark)).collect()
     assert len(rows) == odd_documents(spark).count()
