@@ -156,6 +156,8 @@ def manifest_versions(leaves: DataFrame) -> DataFrame:
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     rows = leaves.select(tree.alias("tree"), F.col("doc_id").cast("bigint").alias("doc_id"), "digest", "changed")
+    # dividing rows into ranges reads them twice: digests, not what they are of
+    rows = stored(rows, "digests")
     layers = [_blocks(_placed(rows, ["doc_id", "digest", "changed"]), ["doc_id", "changed"])]
     while layers[-1].where(f"total > {BLOCK}").limit(1).count():
         layers.append(_blocks(_tops(layers[-1]), []))
