@@ -18,7 +18,6 @@ KERNEL_MODULES = [
     "laborlake.operators.diagnostics",
     "laborlake.operators.forecast",
     "laborlake.sources.workbooks",
-    "laborlake.sources.archives",
 ]
 
 _done = False

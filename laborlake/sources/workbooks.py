@@ -115,5 +115,4 @@ def scan_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> D
 
     ship_kernels()
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
-    named = files.select(F.expr("url_decode(path)").alias("path"), "content")
-    return named.mapInPandas(_parse_batches, WORKBOOK_ROWS)
+    return files.select("path", "content").mapInPandas(_parse_batches, WORKBOOK_ROWS)

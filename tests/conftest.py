@@ -20,7 +20,7 @@ def spark():
         cores="*",
         shuffle_partitions=8,
         app_name="laborlake-tests",
-        extra={"spark.checkpoint.dir": ckpt, "spark.ui.showConsoleProgress": "false"},
+        extra={"spark.checkpoint.dir": ckpt, "spark.sql.warehouse.dir": f"{ckpt}/warehouse", "spark.ui.showConsoleProgress": "false"},
     )
     s.sparkContext.setLogLevel("ERROR")
     yield s
