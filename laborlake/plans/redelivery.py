@@ -21,9 +21,16 @@ LANDING = "partition_1"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _in_months(month: Column, months: Collection[date | None]) -> Column:
-    """Whether ``month`` is one of ``months``, None standing for NULL."""
-    return F.coalesce(month.isin([m for m in months if m]), F.lit(False)) | (month.isNull() & F.lit(None in months))
+def _one_of(value: Column, values: Collection) -> Column:
+    """Whether ``value`` is one of ``values``, None standing for NULL."""
+    return F.coalesce(value.isin([v for v in values if v is not None]), F.lit(False)) | (value.isNull() & F.lit(None in values))
+
+
+def _of_months(movements: DataFrame, months: Collection[date | None]) -> DataFrame:
+    """The movements of ``months``. Unless unreadable months are among them,
+    the raw column is compared too, by which Parquet skips what it can."""
+    found = movements.where(_one_of(parse_year_month("competenciamov"), months))
+    return found if None in months else found.where(F.col("competenciamov").isin([m.year * 100 + m.month for m in months]))
 
 
 def _months(movements: DataFrame) -> set[date | None]:
@@ -47,16 +54,15 @@ def refresh_landing_months(
     touched: set[date | None] = set()
     if landed:
         bronze = read_star_table(spark, bronze_path, [LANDING])
-        replaced = F.col(LANDING).isin(landed)
+        replaced = _one_of(F.col(LANDING), landed)
         corrected = bronze.where(~replaced).unionByName(delivery)
         delivered = _months(delivery)
         withdrawn = _months(bronze.where(replaced)) - delivered
         touched = delivered | withdrawn
-        month = parse_year_month("competenciamov")
-        fact = build_fact(corrected.where(_in_months(month, touched)), codebook)
+        fact = build_fact(_of_months(corrected, touched), codebook)
         write_partitioned(fact, fact_path, FACT_PARTITIONS, only_written=True)
         # a month left without rows is not among the partitions just written
-        for gone in withdrawn - _months(corrected.where(_in_months(month, withdrawn))):
+        for gone in withdrawn - _months(_of_months(corrected, withdrawn)):
             ano, mes = (gone.year, gone.month) if gone else (_NULL_FOLDER, _NULL_FOLDER)
             fact.drop(*FACT_PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{fact_path}/ano={ano}/mes={mes}")
         write_partitioned(delivery, bronze_path, [LANDING], only_written=True)
@@ -67,6 +73,6 @@ def refresh_landing_months(
             F.count(F.lit(1)).alias("linhas"),
             F.sum("admissoes").alias("admissoes"),
             F.sum("desligamentos").alias("desligamentos"),
-            F.max(_in_months(F.col("data_movimentacao"), touched)).alias("regravada"),
+            F.max(_one_of(F.col("data_movimentacao"), touched)).alias("regravada"),
         )
     )

@@ -2,12 +2,13 @@
 
 import os
 from collections import Counter
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from laborlake import jobs
 from laborlake.functions.parsing import parse_year_month
-from laborlake.plans import star
+from laborlake.plans import redelivery, star
 from laborlake.plans.redelivery import LANDING, refresh_landing_months
 
 
@@ -70,6 +71,23 @@ def test_withdrawn_rows_without_a_month(spark, sf0001, tmp_path):
     assert report and all(r["ano"] and r["regravada"] for r in report)
 
 
+def test_movements_without_a_landing_month_stay(spark, sf0001, tmp_path):
+    movements, cb = jobs.bronze(spark, sf0001).limit(2000), jobs.codebook(spark, sf0001)
+    # made up for the test: every tenth row has lost its landing month
+    movements = movements.withColumn(LANDING, F.when(F.crc32(F.to_json(F.struct("*"))) % 10 > 0, F.col(LANDING))).checkpoint()
+    last = movements.agg(F.max(LANDING)).first()[0]
+    paths = store(spark, movements, cb, tmp_path)
+    for delivery in (movements.where(F.col(LANDING) == last), movements.where(F.col(LANDING).isNull())):
+        report = refresh_landing_months(spark, delivery, cb, *paths).collect()
+        assert sum(r["linhas"] for r in report) == movements.count() and any(r["regravada"] for r in report)
+    assert star.read_star_table(spark, paths[0], [LANDING]).count() == movements.count()
+
+
+def test_only_the_months_of_a_delivery_are_scanned(spark, sf0001):
+    found = redelivery._of_months(jobs.bronze(spark, sf0001), [date(2021, 3, 1), date(2022, 12, 1)])
+    assert "In(competenciamov, [202103,202212])" in found._jdf.queryExecution().toString()
+
+
 def test_delivery_without_rows_changes_nothing(spark, sf0001, tmp_path):
     movements, cb = jobs.bronze(spark, sf0001), jobs.codebook(spark, sf0001)
     paths = store(spark, movements, cb, tmp_path)
