@@ -21,7 +21,6 @@ from laborlake.plans.codebook_jobs import write_codebook_json as _write_json
 from laborlake.session import materialize, work_dir
 from laborlake.sources import catalog, landing, old_layout
 from laborlake.streaming import upserts
-from laborlake.streaming.snapshots import SnapshotTable
 
 # Domains checked for codes without labels: the dimension attributes and the
 # 14 coded columns of the fact, each a column of the new-layout movements.
@@ -381,19 +380,19 @@ def register_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.register_tables(spark, out, "silver", parts)
 
 
-# ---- batch-by-batch merges -------------------------------------------------------
+# ---- tables kept up to date batch by batch ---------------------------------------
 
 def state_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each declared month of movements, in ascending order, into a
-    stored state-by-month balance table; returns the stored table."""
-    store = SnapshotTable(spark, work_dir(spark, "state_balance_upsert"))
-    upserts.apply_batches(spark, upserts.state_increments(bronze(spark, data_dir)), upserts.merge_state_balance, store)
-    return store.read(upserts.STATE_BALANCE_SCHEMA)
+    """The state-by-month balance combined from one partition of partial sums
+    per declared month, which a repeated month replaces."""
+    out = f"{work_dir(spark, 'state_balance_upsert')}/saldo_por_declaracao"
+    upserts.merge_batches(upserts.state_increments(bronze(spark, data_dir)), out)
+    return upserts.state_balance(spark, out)
 
 
 def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each declared month into a stored location dimension; returns
-    the final dimension."""
-    store = SnapshotTable(spark, work_dir(spark, "dim_location_upsert"))
-    upserts.apply_batches(spark, upserts.location_candidates(bronze(spark, data_dir)), upserts.merge_location_dimension, store, codebook(spark, data_dir))
-    return store.read(upserts.LOCATION_STATE_SCHEMA).select("localizacao_id", "municipio", "uf", "regiao")
+    """The location dimension combined from the attribute pairs that each
+    declared month brought."""
+    out = f"{work_dir(spark, 'dim_location_upsert')}/candidatos"
+    upserts.merge_batches(upserts.location_candidates(bronze(spark, data_dir)), out)
+    return upserts.location_dimension(spark, out, codebook(spark, data_dir))

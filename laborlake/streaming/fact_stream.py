@@ -9,8 +9,8 @@ restart neither lose nor repeat a file.
   static codebook) and appends to a table partitioned by ``ano``/``mes``;
   a late row lands in the partition of its own movement month.
 * :func:`stream_monthly_balance` keeps per-month totals in streaming state
-  (bounded by the number of months) and after every micro-batch merges the
-  months it updated into a stored table; a late declaration revises its own
+  (bounded by the number of months) and after every micro-batch writes the
+  months it updated as one partition; a late declaration revises its own
   month however late it comes, nothing is dropped.
 """
 
@@ -22,17 +22,10 @@ from pyspark.sql import types as T
 
 from laborlake.operators.aggregate import movement_rows
 from laborlake.operators.codebook import Codebook, as_codebook
-from laborlake.plans.star import FACT_PARTITIONS, build_fact
+from laborlake.plans.star import FACT_PARTITIONS, build_fact, write_partitioned
 from laborlake.streaming.ingest import ANY_FILE_AGE
-from laborlake.streaming.snapshots import SnapshotTable
 
-MONTHLY_SCHEMA = T.StructType(
-    [
-        T.StructField("data_movimentacao", T.DateType()),
-        T.StructField("saldo", T.LongType()),
-        T.StructField("movimentacoes", T.LongType()),
-    ]
-)
+_UPDATES = "data_movimentacao date, saldo bigint, movimentacoes bigint, lote bigint"
 
 
 def movement_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -70,33 +63,38 @@ def stream_monthly_balance(
     spark: SparkSession,
     source_dir: str,
     schema: T.StructType,
-    store_root: str,
+    out_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-) -> SnapshotTable:
-    """Keep national monthly balances current as files arrive."""
+) -> DataFrame:
+    """Keep national monthly balances current as files arrive; returns them.
+
+    Each micro-batch writes the new totals of the months it changed to its own
+    partition ``lote`` of ``out_path``. One that is repeated after a stop
+    replaces that partition.
+    """
     rows = movement_rows(movement_stream(spark, source_dir, schema, files_per_batch))
     totals = rows.groupBy("data_movimentacao").agg(
         F.sum(F.col("admissoes") - F.col("desligamentos")).cast("bigint").alias("saldo"),
         F.count(F.lit(1)).cast("bigint").alias("movimentacoes"),
     )
-    store = SnapshotTable(spark, store_root)
 
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        current = store.read(MONTHLY_SCHEMA)
-        if current is None:
-            merged = updated
-        else:
-            kept = current.join(updated.select("data_movimentacao"), current["data_movimentacao"].eqNullSafe(updated["data_movimentacao"]), "left_anti")
-            merged = kept.unionByName(updated)
-        store.commit(merged.select(*MONTHLY_SCHEMA.fieldNames()), f"{batch_id:012d}")
+    def write(updated: DataFrame, batch_id: int) -> None:
+        write_partitioned(updated.withColumn("lote", F.lit(batch_id).cast("bigint")), out_path, ["lote"], only_written=True)
 
     query = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store
+    return streamed_balance(spark, out_path)
+
+
+def streamed_balance(spark: SparkSession, path: str) -> DataFrame:
+    """The latest totals that ``stream_monthly_balance`` wrote of each month."""
+    updates = spark.read.schema(_UPDATES).parquet(path)
+    latest = updates.groupBy("data_movimentacao").agg(F.max_by(F.struct("saldo", "movimentacoes"), "lote").alias("t"))
+    return latest.select("data_movimentacao", "t.saldo", "t.movimentacoes")

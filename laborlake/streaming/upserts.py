@@ -1,129 +1,61 @@
-"""Batch-by-batch merges of declared-month movement files into stored tables.
+"""Tables kept up to date from declared-month batches of movements.
 
-Each batch is one declared month (``partition_1``) of new-layout movements.
-The batch is reduced with the same rules as the batch jobs, then merged into
-a :class:`SnapshotTable`; a batch already merged is skipped.
+Each batch is one declared month (``partition_1``) of new-layout movements. It
+is reduced to partial results, such as the hires per state and month among its
+rows, which make up one partition of a plain Parquet table. Reading the table
+combines the partitions. So a new batch writes only its own partition, one that
+is delivered again replaces itself, and none has to come in order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from laborlake.operators.aggregate import flow_totals, movement_rows
 from laborlake.operators.codebook import Codebook, as_codebook, lookup_labels
 from laborlake.operators.survivors import dedup_by_key
-from laborlake.session import materialize
-from laborlake.streaming.snapshots import SnapshotTable
+from laborlake.plans.star import write_partitioned
 
-STATE_BALANCE_SCHEMA = T.StructType(
-    [
-        T.StructField("uf", T.LongType()),
-        T.StructField("data_movimentacao", T.DateType()),
-        T.StructField("admissoes", T.LongType()),
-        T.StructField("desligamentos", T.LongType()),
-        T.StructField("saldo", T.LongType()),
-        T.StructField("ultima_declaracao", T.StringType()),
-    ]
-)
+BATCH = "partition_1"
+_INCREMENTS = f"uf bigint, data_movimentacao date, admissoes bigint, desligamentos bigint, saldo bigint, {BATCH} string"
+_CANDIDATES = f"localizacao_id bigint, uf_codigo bigint, regiao_codigo bigint, {BATCH} string"
 
-LOCATION_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("localizacao_id", T.LongType()),
-        T.StructField("uf_codigo", T.LongType()),
-        T.StructField("regiao_codigo", T.LongType()),
-        T.StructField("municipio", T.StringType()),
-        T.StructField("uf", T.StringType()),
-        T.StructField("regiao", T.StringType()),
-    ]
-)
 
+def merge_batches(partial: DataFrame, path: str) -> None:
+    """Put partial results of one batch or more into the table at ``path``, in place
+    of what it had of the same batches."""
+    write_partitioned(partial, path, [BATCH], only_written=True)
 
-def state_increments(bronze: DataFrame, batch_column: str = "partition_1") -> DataFrame:
-    """Every batch reduced in one pass: hires and separations per (batch,
-    state, month), rows with a NULL state or month left out."""
-    rows = movement_rows(bronze, "uf", batch_column).where(F.col("data_movimentacao").isNotNull() & F.col("uf").isNotNull())
-    return flow_totals(rows, [batch_column, "uf", "data_movimentacao"], count_rows=False)
 
+def state_increments(bronze: DataFrame) -> DataFrame:
+    """Hires and separations per batch, state and month, for ``merge_batches``;
+    rows with a NULL state or month are left out."""
+    rows = movement_rows(bronze, "uf", BATCH).where(F.col("data_movimentacao").isNotNull() & F.col("uf").isNotNull())
+    return flow_totals(rows, [BATCH, "uf", "data_movimentacao"], count_rows=False)
 
-def merge_state_balance(spark: SparkSession, store: SnapshotTable, increments: DataFrame, batch_name: str) -> bool:
-    """Add one batch's state-by-month flows (from :func:`state_increments`)
-    to the stored table.
 
-    A key already stored adds the batch's counts, a new key is inserted, and
-    ``ultima_declaracao`` becomes the batch name on every row the batch
-    touched.  Returns False when the batch had already been merged."""
-    if batch_name in store.merged_batches():
-        return False
-    inc = increments.select("uf", "data_movimentacao", F.col("admissoes").alias("a"), F.col("desligamentos").alias("d"))
-    current = store.read(STATE_BALANCE_SCHEMA)
-    if current is None:
-        current = spark.createDataFrame([], STATE_BALANCE_SCHEMA)
-    merged = current.join(inc, ["uf", "data_movimentacao"], "full_outer").select(
-        "uf",
-        "data_movimentacao",
-        (F.coalesce("admissoes", F.lit(0)) + F.coalesce("a", F.lit(0))).cast("bigint").alias("admissoes"),
-        (F.coalesce("desligamentos", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("desligamentos"),
-        F.when(F.col("a").isNotNull(), F.lit(batch_name)).otherwise(F.col("ultima_declaracao")).alias("ultima_declaracao"),
-    ).withColumn("saldo", (F.col("admissoes") - F.col("desligamentos")).cast("bigint"))
-    store.commit(merged.select(*STATE_BALANCE_SCHEMA.fieldNames()), batch_name)
-    return True
+def state_balance(spark: SparkSession, path: str) -> DataFrame:
+    """The state-by-month balance over all merged batches, with the last batch
+    that had a movement of the state and month."""
+    totals = [F.sum(c).cast("bigint").alias(c) for c in ("admissoes", "desligamentos", "saldo")]
+    merged = spark.read.schema(_INCREMENTS).parquet(path)
+    return merged.groupBy("uf", "data_movimentacao").agg(*totals, F.max(BATCH).alias("ultima_declaracao"))
 
 
-def location_candidates(bronze: DataFrame, batch_column: str = "partition_1") -> DataFrame:
-    """Every batch reduced in one pass: the smallest (uf, regiao) pair per
-    (batch, municipality)."""
-    best = bronze.groupBy(batch_column, "municipio").agg(F.min(F.struct("uf", "regiao")).alias("s"))
-    return best.select(
-        batch_column,
-        F.col("municipio").cast("bigint").alias("localizacao_id"),
-        F.col("s.uf").alias("uf_codigo"),
-        F.col("s.regiao").alias("regiao_codigo"),
-    )
+def location_candidates(bronze: DataFrame) -> DataFrame:
+    """The smallest (uf, regiao) pair per batch and municipality, for ``merge_batches``."""
+    best = bronze.groupBy(BATCH, "municipio").agg(F.min(F.struct("uf", "regiao")).alias("s"))
+    return best.select(BATCH, F.col("municipio").cast("bigint").alias("localizacao_id"), F.col("s.uf").alias("uf_codigo"), F.col("s.regiao").alias("regiao_codigo"))
 
 
-def merge_location_dimension(spark: SparkSession, store: SnapshotTable, candidates: DataFrame, batch_name: str, codebook: DataFrame | Codebook) -> bool:
-    """Upsert one batch (from :func:`location_candidates`) into the stored
-    location dimension.
-
-    New municipalities are inserted; a stored one is replaced only when the
-    batch brings a smaller (uf, regiao) pair, so after every batch the store
-    equals the dimension built from all rows seen so far.  The stored table
-    keeps the surviving codes next to their labels to compare pairs."""
-    if batch_name in store.merged_batches():
-        return False
-    cb = as_codebook(codebook)
-    current = store.read(LOCATION_STATE_SCHEMA)
-    if current is None:
-        current = spark.createDataFrame([], LOCATION_STATE_SCHEMA)
-    both = current.select("localizacao_id", "uf_codigo", "regiao_codigo").unionByName(
-        candidates.select("localizacao_id", "uf_codigo", "regiao_codigo")
-    )
-    best = dedup_by_key(both, "localizacao_id", ["uf_codigo", "regiao_codigo"])
-    labelled = lookup_labels(
-        best,
-        cb,
-        {
-            "municipio": ("municipio", F.col("localizacao_id")),
-            "uf": ("uf", F.col("uf_codigo")),
-            "regiao": ("regiao", F.col("regiao_codigo")),
-        },
-    )
-    store.commit(labelled.select(*LOCATION_STATE_SCHEMA.fieldNames()), batch_name)
-    return True
-
-
-def apply_batches(spark: SparkSession, reduced: DataFrame, merge, store: SnapshotTable, *extra, column: str = "partition_1") -> list[str]:
-    """Merge every batch of ``reduced`` (per-batch rows keyed by ``column``)
-    in ascending batch order; returns the batches that changed the store.
-
-    ``reduced`` is checkpointed first, so the raw movements are read once
-    for all batches and each merge reads only its batch's reduced rows."""
-    reduced = materialize(reduced)
-    names = [r[0] for r in reduced.select(column).distinct().orderBy(column).collect()]
-    applied = []
-    for name in names:
-        if merge(spark, store, reduced.where(F.col(column) == name).drop(column), name, *extra):
-            applied.append(name)
-    return applied
+def location_dimension(spark: SparkSession, path: str, codebook: DataFrame | Codebook) -> DataFrame:
+    """The location dimension over all merged batches: the labels of the
+    smallest (uf, regiao) pair that any batch has of a municipality."""
+    best = dedup_by_key(spark.read.schema(_CANDIDATES).parquet(path).drop(BATCH), "localizacao_id", ["uf_codigo", "regiao_codigo"])
+    lookups = {
+        "municipio": ("municipio", F.col("localizacao_id")),
+        "uf": ("uf", F.col("uf_codigo")),
+        "regiao": ("regiao", F.col("regiao_codigo")),
+    }
+    return lookup_labels(best, as_codebook(codebook), lookups).select("localizacao_id", *lookups)

@@ -14,7 +14,6 @@ from laborlake.operators.codebook import Codebook, build_codebook
 from laborlake.plans import forecasting, star
 from laborlake.sources import landing, old_layout
 from laborlake.streaming import fact_stream, ingest
-from laborlake.streaming.snapshots import SnapshotTable
 
 
 def months(n, first=datetime.date(2010, 1, 1)):
@@ -58,7 +57,7 @@ def test_old_movement_files_are_streamed(spark, sf0001, tmp_path):
         for path in set(watched.glob("*.parquet")) - before:
             when = time.time() - days * 86400
             os.utime(path, (when, when))
-        store = fact_stream.stream_monthly_balance(spark, str(watched), bronze.schema, str(tmp_path / "store"), str(tmp_path / "progress"))
+        table = fact_stream.stream_monthly_balance(spark, str(watched), bronze.schema, str(tmp_path / "store"), str(tmp_path / "progress"))
     assert store.read(fact_stream.MONTHLY_SCHEMA).agg(F.sum("movimentacoes")).first()[0] == 100
 
 
@@ -105,18 +104,6 @@ def test_labels_follow_the_workbook_files(spark, tmp_path):
     assert [label("Before"), label("After")] == ["Before", "After"]
 
 
-def test_an_unreadable_ledger_is_an_error(spark, tmp_path):
-    root = tmp_path / "table"
-    store = SnapshotTable(spark, str(root))
-    assert store.current_version() is None
-    store.commit(spark.range(3), "first")
-    again = SnapshotTable(spark, str(root))
-    again.ledger_path = "no-such-store://lotes"
-    with pytest.raises(Exception, match="no-such-store"):
-        again.current_version()
-    assert SnapshotTable(spark, str(root)).current_version() == 0
-
-
 def test_a_degenerate_series_does_not_stop_the_others(spark):
     both = monthly(spark, [0] * 39 + [5], 11).unionAll(monthly(spark, seasonal(60), 12))
     got = {r["uf"]: r for r in diagnostics.adf_test(both, None, keys=["uf"]).collect()}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from laborlake.operators.codebook import Codebook, build_codebook
 from laborlake.plans.star import build_fact
 from laborlake.streaming import fact_stream, upserts
-from laborlake.streaming.snapshots import SnapshotTable
 
 D = datetime.date
 COLUMNS = ["competenciamov", "regiao", "uf", "municipio", "secao", "subclasse", "saldomovimentacao", "cbo2002ocupacao", "categoria",
@@ -77,32 +76,43 @@ def test_stream_monthly_balance_revises_late_months(spark):
     watched, store_root, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
     drop_files(bronze, watched, ["202001", "202002"])
     fact_stream.stream_monthly_balance(spark, watched, bronze.schema, store_root, ckpt, files_per_batch=1)
-    first = {r["data_movimentacao"]: r["saldo"] for r in SnapshotTable(spark, store_root).read(fact_stream.MONTHLY_SCHEMA).collect()}
+    first = {r["data_movimentacao"]: r["saldo"] for r in fact_stream.streamed_balance(spark, store_root).collect()}
     assert first == {D(2020, 1, 1): 1, D(2020, 2, 1): 1}
     drop_files(bronze, watched, ["202003"])
-    store = fact_stream.stream_monthly_balance(spark, watched, bronze.schema, store_root, ckpt, files_per_batch=1)
-    got = {r["data_movimentacao"]: (r["saldo"], r["movimentacoes"]) for r in store.read(fact_stream.MONTHLY_SCHEMA).collect()}
+    table = fact_stream.stream_monthly_balance(spark, watched, bronze.schema, store_root, ckpt, files_per_batch=1)
+    got = {r["data_movimentacao"]: (r["saldo"], r["movimentacoes"]) for r in table.collect()}
     assert got == {D(2020, 1, 1): (0, 4), D(2020, 2, 1): (0, 2), None: (1, 1)}
 
 
-def test_state_balance_merge_is_idempotent(spark):
-    bronze = spark.createDataFrame(ROWS, SCHEMA)
-    store = SnapshotTable(spark, tempfile.mkdtemp())
-    inc = upserts.state_increments(bronze)
-    applied = upserts.apply_batches(spark, inc, upserts.merge_state_balance, store)
-    assert applied == ["202001", "202002", "202003"]
-    again = inc.where(F.col("partition_1") == "202002").drop("partition_1")
-    assert upserts.merge_state_balance(spark, store, again, "202002") is False
-    reopened = SnapshotTable(spark, store.root)
-    assert reopened.merged_batches() == {"202001", "202002", "202003"}
-    got = {(r["uf"], r["data_movimentacao"]): (r["admissoes"], r["desligamentos"], r["ultima_declaracao"]) for r in reopened.read(upserts.STATE_BALANCE_SCHEMA).collect()}
-    assert got == {(35, D(2020, 1, 1)): (2, 2, "202003"), (33, D(2020, 2, 1)): (1, 1, "202003")}
-
-
-def test_location_upsert_replaces_only_with_smaller_pair(spark):
-    bronze = spark.createDataFrame(ROWS, SCHEMA)
-    store = SnapshotTable(spark, tempfile.mkdtemp())
-    cb = codebook(spark)
-    upserts.apply_batches(spark, upserts.location_candidates(bronze), upserts.merge_location_dimension, store, cb)
-    got = {r["localizacao_id"]: (r["uf"], r["regiao"]) for r in store.read(upserts.LOCATION_STATE_SCHEMA).collect()}
+def _files(path):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_a_repeated_or_corrected_month_replaces_only_itself(spark, tmp_path):
+    bronze, out = spark.createDataFrame(ROWS, SCHEMA), str(tmp_path / "sums")
+    # batches come one by one, the last first
+    for month in ("202003", "202001", "202002"):
+        upserts.merge_batches(upserts.state_increments(bronze.where(F.col("partition_1") == month)), out)
+
+    def balance():
+        rows = upserts.state_balance(spark, out).collect()
+        return {(r["uf"], r["data_movimentacao"]): (r["admissoes"], r["desligamentos"], r["saldo"], r["ultima_declaracao"]) for r in rows}
+
+    want = {(35, D(2020, 1, 1)): (2, 2, 0, "202003"), (33, D(2020, 2, 1)): (1, 1, 0, "202003")}
+    assert balance() == want
+    before = _files(out)
+    again = bronze.where("partition_1 = '202001'")
+    upserts.merge_batches(upserts.state_increments(again), out)
+    assert balance() == want
+    others = {f: t for f, t in before.items() if "202001" not in f}
+    assert len(others) == len(before) - 1 and others.items() <= _files(out).items()
+    upserts.merge_batches(upserts.state_increments(again.where("saldomovimentacao = 1")), out)
+    assert balance()[35, D(2020, 1, 1)] == (2, 1, 1, "202003")
+
+
+def test_location_is_replaced_only_by_a_smaller_pair(spark, tmp_path):
+    bronze, cb = spark.createDataFrame(ROWS, SCHEMA), codebook(spark)
+    for month in ("202001", "202002", "202003", "202002"):
+        upserts.merge_batches(upserts.location_candidates(bronze.where(F.col("partition_1") == month)), str(tmp_path / "pairs"))
+    got = {r["localizacao_id"]: (r["uf"], r["regiao"]) for r in upserts.location_dimension(spark, str(tmp_path / "pairs"), cb).collect()}
     assert got == {355030: ("SP", "Sudeste"), 330455: ("RJ", "Norte")}
