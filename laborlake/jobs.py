@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laborlake.operators import diagnostics, forecast, series
 from laborlake.operators.aggregate import monthly_balance as _monthly_balance
 from laborlake.operators.codebook import Codebook, build_codebook, codebook_coverage as _coverage, codebook_label_changes as _label_changes
-from laborlake.plans import forecasting, reports
+from laborlake.plans import forecasting, reports, section_bridge, selective_fact
 from laborlake.plans import star
 from laborlake.plans.codebook_jobs import write_codebook_json as _write_json
 from laborlake.session import materialize, work_dir
@@ -165,6 +165,29 @@ def star_section_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.star_section_year(counts, materialize(dim))
 
 
+def star_section_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows by section and year that count each occupation in all its sections
+    by weight; the weights are written as one more table of the star schema."""
+    out = f"{work_dir(spark, 'star_section_bridge')}/tabela_ponte_secao"
+    section_bridge.section_bridge(bronze(spark, data_dir)).write.parquet(out)
+    return section_bridge.section_totals(fact_counts(spark, data_dir).drop("secao"), spark.read.parquet(out), codebook(spark, data_dir))
+
+
+def municipality_quarter_profile(spark: SparkSession, data_dir: str, municipality: int | None = None, quarter: int = 4) -> DataFrame:
+    """Occupations that one municipality gained and lost in a quarter of every
+    year, from a fact and a month dimension written for such questions. Without
+    a code, the municipality with the most movements."""
+    out = work_dir(spark, "municipality_quarter_profile")
+    movements, whole = bronze(spark, data_dir), fact(spark, data_dir)
+    selective_fact.write_selective_fact(whole, f"{out}/tabela_fato")
+    stored = selective_fact.stored_fact(spark, f"{out}/tabela_fato", whole)
+    selective_fact.month_dimension(stored).write.parquet(f"{out}/tabela_dim_mes")
+    if municipality is None:
+        municipality = selective_fact.busiest_municipality(movements)
+    occupations = star.build_dim_occupation(movements, codebook(spark, data_dir))
+    return selective_fact.municipality_quarter(stored, spark.read.parquet(f"{out}/tabela_dim_mes"), occupations, municipality, quarter)
+
+
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star build's invariants checked against bronze."""
     t = _written_star(spark, data_dir)
