@@ -34,6 +34,18 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino", "indigenous"),
     ("immigrants", "refugees", "foreigners", "locals"),
     ("disabled", "deaf", "blind", "elderly", "young"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 _BEGINNINGS = (0, 3, 4, 5, 6, 7, 8)
 _SIEVE = 1 << 20
@@ -44,6 +56,7 @@ class ToxicityModel:
     features: np.ndarray  # sorted hashes
     weights: np.ndarray
     intercept: float
+    swaps: int = 0  # different effects of a swapped term in the labelled texts
 
 
 def _features(part: flat_text.Slice, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +106,8 @@ def _count_features(batches):
 def _swapped_sentences(text: str, terms: Sequence[Sequence[str]]) -> list[tuple[str, str]]:
     """Each sentence that has a term, beside itself with the term replaced by
     every other one of its kind."""
-    kind = {word: kind for kind in terms for word in kind}
+    # a word of two languages belongs to the first
+    kind = {word: kind for kind in reversed(terms) for word in kind}
     if not kind:
         return []
     pattern = re.compile(r"\b(" + "|".join(map(re.escape, sorted(kind, key=len, reverse=True))) + r")\b", re.IGNORECASE)
@@ -144,7 +158,6 @@ def fit_toxicity(
     rows_per_label: int = 10_000,
     least_texts: int = 4,
     least_surprise: float = 5.0,
-    most_features: int = 20_000,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     swap_weight: float = 10.0,
 ) -> ToxicityModel:
@@ -155,6 +168,9 @@ def fit_toxicity(
     ``toxic`` (0 or 1; other rows are not used). A feature takes part if
     ``least_texts`` of them have it and its share of toxic ones lies
     ``least_surprise`` standard errors from the overall share.
+
+    The model's ``swaps`` says how many swaps of ``identity_terms`` took part. With
+    none, the labelled texts name no such group, and the fit is a plain one.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -168,7 +184,7 @@ def fit_toxicity(
         F.sum("texts").alias("n"), F.sum("toxic").alias("t")
     )
     surprise = F.abs(F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * max(share * (1 - share), 1e-9))
-    chosen = found.where(F.col("n") >= least_texts).where(surprise >= least_surprise).orderBy(surprise.desc(), "feature").limit(most_features)
+    chosen = found.where(F.col("n") >= least_texts).where(surprise >= least_surprise)
     known = np.sort(np.array([r[0] for r in chosen.select("feature").collect()], np.int64).view(np.uint64))
     prior = np.log(counts[1] / counts[0])
     if not len(known):
@@ -184,7 +200,7 @@ def fit_toxicity(
     # rows weigh as their label does among all labelled texts
     weight = np.where(toxic == 1, counts[1] / max(toxic.sum(), 1), counts[0] / max((1 - toxic).sum(), 1))
     weights, intercept = fit_logistic(index, begin, toxic, len(known), weight, equal=equal, equal_weight=swap_weight)
-    return ToxicityModel(known, weights, intercept)
+    return ToxicityModel(known, weights, intercept, len(start) - 1)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
