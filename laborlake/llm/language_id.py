@@ -74,24 +74,21 @@ def _forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> np.ndar
 
 def fit_language_model(
     labelled: DataFrame,
-    per_language: int = 600,
-    excerpt_chars: int = 2000,
+    per_language: int = 300,
     words: int = 32,
     sequences: int = 9600,
     seed: int = 5,
-    most_rows: int = 24_000,
+    most_rows: int = 12_000,
 ) -> LanguageModel:
     """Learn every language of the rows with ``text`` and ``lang``.
 
-    At most ``2 * per_language`` rows a language are fetched, fewer of each if
-    all languages together exceed ``most_rows``, and of each row an excerpt of
-    ``excerpt_chars`` characters from a random place. Training
-    sequences of ``words`` words are spliced from excerpts of different
+    At most ``2 * per_language`` different texts a language are fetched, fewer of
+    each if all languages together exceed ``most_rows``. Training sequences of
+    ``words`` words are spliced from random places of texts in different
     languages, so that the transitions learn how text switches.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
-    sample = labelled_sample(rows, "lang", per_language, most_rows).select("lang", F.substring("text", place.cast("int"), F.lit(excerpt_chars)).alias("text"))
+    sample = labelled_sample(rows, "lang", per_language, most_rows, distinct=True)
     table = sample.toArrow().combine_chunks().sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = sorted(set(table["lang"].to_pylist()))
     if not languages:

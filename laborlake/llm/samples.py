@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, most_rows: int | None = None) -> DataFrame:
+def labelled_sample(rows: DataFrame, label: str, per_label: int, most_rows: int | None = None, distinct: bool = False) -> DataFrame:
     """About ``per_label`` rows of each value of ``label``, chosen by a hash of
     the row, and never more than twice as many. With so many labels that this
-    exceeds ``most_rows``, all take part with equally fewer rows, one at least."""
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect() if r[0] is not None}
+    exceeds ``most_rows``, all take part with equally fewer rows, one at least.
+    If ``distinct``, rows that are equal count as one and are drawn once."""
+    number = F.approx_count_distinct(F.xxhash64(*rows.columns)) if distinct else F.count(F.lit(1))
+    counts = {r[0]: r[1] for r in rows.groupBy(label).agg(number).collect() if r[0] is not None}
     if not counts:
         return rows.limit(0)
     if most_rows is not None:
@@ -21,4 +23,6 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, most_rows: int
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000))
     place = F.row_number().over(Window.partitionBy(label).orderBy("draw"))
     drawn = rows.withColumn("draw", draw).where(F.col("draw") < limit * 1_000_000)
+    if distinct:
+        drawn = drawn.dropDuplicates()
     return drawn.withColumn("place", place).where(F.col("place") <= 2 * per_label).select(rows.columns)
