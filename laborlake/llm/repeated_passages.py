@@ -29,6 +29,8 @@ def _runs(hasher: flat_text.SpanHasher, words: flat_text.Words, length: int) ->
     begin = np.arange(max(len(words.start) - length + 1, 0))
     row = np.searchsorted(words.first, begin, "right")
     begin = begin[row == np.searchsorted(words.first, begin + length - 1, "right")]
+    if not len(begin):
+        return begin, np.zeros(0, np.uint64)
     gear, window = hasher(words.start, words.end), max(2 * length // 5, 1)
     rolling = np.zeros(max(len(gear) - window + 1, 0), np.uint64)
     for k in range(window):

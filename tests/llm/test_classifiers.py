@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from laborlake.llm.language_id import fit_language_model, identify_languages
 from laborlake.llm.quality import fit_quality, score_quality
+from laborlake.llm.samples import labelled_sample
 from laborlake.llm.toxicity import _swapped_sentences, fit_toxicity, score_toxicity
 
 from .texts import documents, odd_documents, words
@@ -39,6 +40,13 @@ def test_rare_languages_are_learned_among_hundreds(spark):
     assert found.where("lang = lang_pred and doc_id >= 200").count() >= 28
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    text = F.when(F.col("id") < 6_000, "the same text").otherwise(F.concat(F.lit("text "), "id"))
+    rows = spark.range(10_000).select(text.alias("text"), F.lit("xx").alias("lang"))
+    drawn = labelled_sample(rows, "lang", 600, distinct=True).collect()
+    assert len(set(drawn)) == len(drawn) and 450 <= len(drawn) <= 800
+
+
 def toxic_texts(spark):
     """Made-up insults; one group's name stands mostly in toxic sentences."""
     pick, texts, toxic = random.Random(4), [], []
@@ -56,6 +64,7 @@ def test_swapping_groups_leaves_scores_alone(spark):
     gap = {}
     for weight in (0.0, 50.0):
         model = fit_toxicity(texts, labels.where("doc_id % 5 != 0"), swap_weight=weight)
+        assert model.swaps > 0
         scores = {r["doc_id"]: r["score"] for r in score_toxicity(probes, model).collect()}
         gap[weight] = abs(np.log(scores[0] / (1 - scores[0])) - np.log(scores[1] / (1 - scores[1])))
         assert scores[2] > 0.5 > scores[0]
