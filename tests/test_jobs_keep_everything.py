@@ -58,7 +58,7 @@ def test_old_movement_files_are_streamed(spark, sf0001, tmp_path):
             when = time.time() - days * 86400
             os.utime(path, (when, when))
         table = fact_stream.stream_monthly_balance(spark, str(watched), bronze.schema, str(tmp_path / "store"), str(tmp_path / "progress"))
-    assert store.read(fact_stream.MONTHLY_SCHEMA).agg(F.sum("movimentacoes")).first()[0] == 100
+    assert table.agg(F.sum("movimentacoes")).first()[0] == 100
 
 
 def test_manifest_lists_empty_files(spark, tmp_path):
