@@ -15,22 +15,32 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborlake.llm.storage import stored
 from laborlake.operators.joins import counted_broadcast
 
-#: Slots of one pattern, as source and its how-manieth block of the pattern.
+#: Who gets each slot of one pattern: the weight class (its place in ``classes``)
+#: and the how-manieth block of that class. All members of a class have the same
+#: release times and deadlines, so only classes are compared. Slots are gathered
+#: in chunks, so that adding one doesn't copy the whole pattern.
 _PATTERN = """
 aggregate(
-  sequence(0L, total - 1),
-  named_struct('done', transform(active, s -> 0L), 'slots', cast(array() as array<struct<source: string, nth: bigint>>)),
-  (state, slot) -> transform(
-    array(array_min(filter(
-      transform(active, (s, i) -> named_struct(
-        'due', ((state.done[i] + 1) * total + s.weight - 1) div s.weight, 'i', i, 'released', (state.done[i] * total) div s.weight)),
-      block -> block.released <= slot)).i),
-    next -> named_struct(
-      'done', transform(state.done, (n, i) -> if(i = next, n + 1, n)),
-      'slots', concat(state.slots, array(named_struct('source', active[next].source, 'nth', state.done[next])))))[0],
-  state -> state.slots)
+  sequence(0L, (total - 1) div 1024),
+  named_struct('done', transform(classes, c -> 0L), 'chunks', cast(array() as array<array<struct<class: int, block: bigint>>>)),
+  (pattern, chunk) -> transform(
+    array(aggregate(
+      sequence(chunk * 1024, least(total, (chunk + 1) * 1024) - 1),
+      named_struct('done', pattern.done, 'slots', cast(array() as array<struct<class: int, block: bigint>>)),
+      (state, slot) -> transform(
+        array(array_min(filter(
+          transform(classes, (c, i) -> named_struct(
+            'due', ((state.done[i] div c.members + 1) * total + c.weight - 1) div c.weight, 'i', i,
+            'released', (state.done[i] div c.members) * total div c.weight)),
+          block -> block.released <= slot)).i),
+        next -> named_struct(
+          'done', transform(state.done, (n, i) -> if(i = next, n + 1, n)),
+          'slots', concat(state.slots, array(named_struct('class', next, 'block', state.done[next])))))[0])),
+    part -> named_struct('done', part.done, 'chunks', concat(pattern.chunks, array(part.slots))))[0],
+  pattern -> flatten(pattern.chunks))
 """
 
 
@@ -49,22 +59,30 @@ def _schedule(sizes: DataFrame, block_rows: int) -> DataFrame:
     """
     blocks = F.ceil(F.col("rows") / block_rows)
     sources = sizes.select("source", "weight", F.ceil(blocks / F.col("weight")).cast("bigint").alias("patterns"))
-    whole = sources.agg(F.sort_array(F.collect_list(F.struct("source", "weight", "patterns"))).alias("sources"))
-    starts = "array_sort(array_distinct(concat(array(0L), transform(sources, s -> s.patterns))))"
-    phases = (
-        whole.selectExpr("sources", f"{starts} as starts")
-        .selectExpr("sources", "starts", "posexplode(starts) as (phase, begins)")
-        .selectExpr("phase", "begins", "starts[phase + 1] - begins as lasts", "filter(sources, s -> s.patterns > begins) as active")
-        .where("size(active) > 0")
-        .withColumn("total", F.expr("aggregate(active, 0L, (sum, s) -> sum + s.weight)"))
+    # those of a class that last longest sit first, so the active ones are always seats 0 to members - 1
+    seats = sources.withColumn("seat", F.row_number().over(Window.partitionBy("weight").orderBy(F.desc("patterns"), "source")) - 1)
+    ends = sources.select("patterns").distinct().withColumn("phase", F.row_number().over(Window.orderBy("patterns")))
+    classes = sources.groupBy("weight", "patterns").agg(F.count(F.lit(1)).alias("sources")).join(ends, "patterns")
+    lasting = Window.partitionBy("weight").orderBy(F.desc("phase"))
+    since = F.coalesce(F.lead("phase").over(lasting), F.lit(0)) + 1
+    active = classes.select("weight", F.sum("sources").over(lasting).alias("members"), F.sequence(since, F.col("phase")).alias("phases"))
+    active = active.select("weight", "members", F.explode("phases").alias("phase"))
+    phases = active.groupBy("phase").agg(
+        F.sort_array(F.collect_list(F.struct("weight", "members"))).alias("classes"), F.sum(F.col("weight") * F.col("members")).alias("total")
     )
-    # one row per source that ran out: a short table
-    earlier = Window.orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
-    phases = phases.withColumn("first_slot", F.coalesce(F.sum(F.col("lasts") * F.col("total")).over(earlier), F.lit(0)))
-    slots = phases.select("begins", "first_slot", "total", F.posexplode(F.expr(_PATTERN)).alias("slot", "block"))
-    own = slots.groupBy("block.source", "begins", "first_slot", "total").agg(
-        F.sort_array(F.collect_list(F.struct("block.nth", F.col("slot").cast("bigint").alias("slot"))))["slot"].alias("slots")
+    # one row per source size at which a source runs out: a short table
+    in_order = Window.orderBy("phase")
+    phases = phases.join(ends, "phase").withColumn("begins", F.coalesce(F.lag("patterns").over(in_order), F.lit(0)))
+    slots = (F.col("patterns") - F.col("begins")) * F.col("total")
+    phases = phases.withColumn("first_slot", F.sum(slots).over(in_order) - slots)
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    served = phases.repartition(tasks, "phase").select("begins", "first_slot", "total", "classes", F.posexplode(F.expr(_PATTERN)).alias("slot", "given"))
+    own = served.selectExpr(
+        "begins", "first_slot", "total", "cast(slot as bigint) as slot", "classes[given.class].weight as weight",
+        "given.block % classes[given.class].members as seat", "given.block div classes[given.class].members as nth",
     )
+    own = own.join(seats, ["weight", "seat"]).groupBy("source", "begins", "first_slot", "total")
+    own = own.agg(F.sort_array(F.collect_list(F.struct("nth", "slot")))["slot"].alias("slots"))
     return own.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("begins", "first_slot", "total", "slots")), asc=False).alias("phases"))
 
 
@@ -92,7 +110,7 @@ def mix_sources(
     bucket = F.floor((F.col("draw") / F.lit(2.0**64) + 0.5) * buckets)
     drawn = drawn.withColumn("bucket", F.least(bucket, F.lit(buckets - 1)))
 
-    counts = drawn.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("rows"))
+    counts = stored(drawn.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("rows")), "source_counts")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("source", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
     sizes = counts.groupBy("source").agg(F.sum("rows").alias("rows"))
@@ -101,7 +119,7 @@ def mix_sources(
     else:
         given = F.create_map(*[F.lit(x) for k, v in weights.items() for x in ("=" + k, v)]) if weights else F.create_map().cast("map<string,int>")
         weight = F.coalesce(F.try_element_at(given, F.col("source")), F.lit(other_weight)).cast("bigint")
-    plan = counted_broadcast(_schedule(sizes.withColumn("weight", weight), block_rows), 10_000)
+    plan = counted_broadcast(stored(_schedule(sizes.withColumn("weight", weight), block_rows), "source_schedule"), 10_000)
     widths = sizes.withColumn("weight", weight).select("source", "weight")
 
     place = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("draw", "row.doc_id")) - 1

@@ -24,6 +24,27 @@ def test_sources_stay_within_one_block_of_their_weights(spark):
         assert all(abs(served[s] - share[s] * slot) < 1 for s in sizes)
 
 
+def test_earliest_deadline_first_over_many_weights(spark):
+    weights = {f"s{i}": 1 + i % 7 for i in range(60)}
+    total, sources = sum(weights.values()), [s for s, w in weights.items() for _ in range(3 * w)]
+    rows = mix_sources(documents(spark, ["x"] * len(sources), sources=sources), weights, block_rows=1).collect()
+    assert [r["mix_position"] for r in rows] == list(range(3 * total))
+    served = Counter()
+    for slot, row in enumerate(rows):
+        # the block served is released, and none that is released is due earlier
+        due = {s: -(-(served[s] + 1) * total // w) for s, w in weights.items() if served[s] * total // w <= slot}
+        assert due[row["source"]] == min(due.values()) > slot
+        served[row["source"]] += 1
+
+
+def test_twenty_thousand_sources(spark):
+    # a third of the rows come from one source
+    rows = spark.range(30_000).selectExpr("id as doc_id", "'x' as text", "cast(if(id < 10000, 0, id - 10000) as string) as source")
+    mixed = mix_sources(rows, block_rows=4).collect()
+    assert sorted(r["doc_id"] for r in mixed) == list(range(30_000))
+    assert len({r["source"] for r in mixed[:20_003]}) == 20_000
+
+
 def test_mixing_odd_tables(spark):
     assert mix_sources(odd_documents(spark)).count() == odd_documents(spark).count()
     assert mix_sources(odd_documents(spark).limit(0)).count() == 0
