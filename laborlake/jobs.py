@@ -17,6 +17,7 @@ from laborlake.operators.aggregate import monthly_balance as _monthly_balance
 from laborlake.operators.codebook import Codebook, build_codebook, codebook_coverage as _coverage, codebook_label_changes as _label_changes
 from laborlake.plans import forecasting, reports, section_bridge, selective_fact
 from laborlake.plans import star
+from laborlake.plans.wage_gap import hiring_wage_gap as _wage_gap
 from laborlake.plans.codebook_jobs import write_codebook_json as _write_json
 from laborlake.session import materialize, work_dir
 from laborlake.sources import catalog, landing, old_layout
@@ -216,6 +217,11 @@ def salary_by_sex_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.salary_by_sex_year(fact(spark, data_dir))
 
 
+def hiring_wage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly gap between women's and men's hiring salaries, raw and among comparable hires."""
+    return _wage_gap(bronze(spark, data_dir))
+
+
 def salary_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of hiring salary per state and year."""
     return reports.salary_quantiles_by_state(bronze(spark, data_dir))
