@@ -26,7 +26,7 @@ def _one_of(value: Column, values: Collection) -> Column:
     return F.coalesce(value.isin([v for v in values if v is not None]), F.lit(False)) | (value.isNull() & F.lit(None in values))
 
 
-def _of_months(movements: DataFrame, months: Collection[date | None]) -> DataFrame:
+def of_months(movements: DataFrame, months: Collection[date | None]) -> DataFrame:
     """The movements of ``months``. Unless unreadable months are among them,
     the raw column is compared too, by which Parquet skips what it can."""
     found = movements.where(_one_of(parse_year_month("competenciamov"), months))
@@ -59,10 +59,10 @@ def refresh_landing_months(
         delivered = _months(delivery)
         withdrawn = _months(bronze.where(replaced)) - delivered
         touched = delivered | withdrawn
-        fact = build_fact(_of_months(corrected, touched), codebook)
+        fact = build_fact(of_months(corrected, touched), codebook)
         write_partitioned(fact, fact_path, FACT_PARTITIONS, only_written=True)
         # a month left without rows is not among the partitions just written
-        for gone in withdrawn - _months(_of_months(corrected, withdrawn)):
+        for gone in withdrawn - _months(of_months(corrected, withdrawn)):
             ano, mes = (gone.year, gone.month) if gone else (_NULL_FOLDER, _NULL_FOLDER)
             fact.drop(*FACT_PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{fact_path}/ano={ano}/mes={mes}")
         write_partitioned(delivery, bronze_path, [LANDING], only_written=True)

@@ -84,7 +84,7 @@ def test_movements_without_a_landing_month_stay(spark, sf0001, tmp_path):
 
 
 def test_only_the_months_of_a_delivery_are_scanned(spark, sf0001):
-    found = redelivery._of_months(jobs.bronze(spark, sf0001), [date(2021, 3, 1), date(2022, 12, 1)])
+    found = redelivery.of_months(jobs.bronze(spark, sf0001), [date(2021, 3, 1), date(2022, 12, 1)])
     assert "In(competenciamov, [202103,202212])" in found._jdf.queryExecution().toString()
 
 
