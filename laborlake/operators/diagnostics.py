@@ -66,11 +66,10 @@ def _schema_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
-def acf_with_bands(series: DataFrame, keys: Sequence[str] = (), nlags: int = 40, skip: int = 13, value: str = "saldo", z: float = tsm.Z95) -> DataFrame:
-    """``(keys..., lag, acf, banda)`` for lags 0..min(nlags, n-1) of each
-    series' rows with ``pos >= skip``; NULL acf and band for a constant slice."""
-    src, gk = _keyed(series, keys)
-    s = src.where(F.col("pos") >= skip).select(*gk, (F.col("pos") - skip).alias("t"), F.col(value).cast("double").alias("y"))
+def _acf(series: DataFrame, gk: Sequence[str], nlags: int, skip: int, value: str) -> DataFrame:
+    """``(gk..., lag, n, acf)`` for lags 0..min(nlags, n-1) of each series' ``n``
+    rows with ``pos >= skip``; NULL for a constant slice."""
+    s = series.where(F.col("pos") >= skip).select(*gk, (F.col("pos") - skip).alias("t"), F.col(value).cast("double").alias("y"))
     stats = s.groupBy(*gk).agg(F.avg("y").alias("mu"), F.count(F.lit(1)).alias("n"))
     d = s.join(stats, gk).select(*gk, "t", (F.col("y") - F.col("mu")).alias("d"), "n")
     lagged = d.select(*gk, "t", "d", "n", F.explode(F.sequence(F.lit(0), F.least(F.lit(nlags), F.col("n") - 1))).alias("lag"))
@@ -78,7 +77,14 @@ def acf_with_bands(series: DataFrame, keys: Sequence[str] = (), nlags: int = 40,
     pairs = lagged.withColumn("t2", F.col("t") - F.col("lag")).join(other, [*gk, "t2"])
     num = pairs.groupBy(*gk, "lag").agg(F.sum(F.col("d") * F.col("d2")).alias("num"), F.max("n").alias("n"))
     den = d.groupBy(*gk).agg(F.sum(F.col("d") * F.col("d")).alias("den"))
-    acf = num.join(den, gk).select(*gk, F.col("lag").cast("int"), "n", F.when(F.col("den") != 0, F.col("num") / F.col("den")).alias("acf"))
+    return num.join(den, gk).select(*gk, F.col("lag").cast("int"), "n", F.when(F.col("den") != 0, F.col("num") / F.col("den")).alias("acf"))
+
+
+def acf_with_bands(series: DataFrame, keys: Sequence[str] = (), nlags: int = 40, skip: int = 13, value: str = "saldo", z: float = tsm.Z95) -> DataFrame:
+    """``(keys..., lag, acf, banda)`` for lags 0..min(nlags, n-1) of each
+    series' rows with ``pos >= skip``; NULL acf and band for a constant slice."""
+    src, gk = _keyed(series, keys)
+    acf = _acf(src, gk, nlags, skip, value)
     w = Window.partitionBy(*gk).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.coalesce(F.sum(F.when(F.col("lag") >= 1, F.col("acf") * F.col("acf")).otherwise(F.lit(0.0))).over(w), F.lit(0.0))
     band = F.when(F.col("acf").isNull(), F.lit(None).cast("double")).when(F.col("lag") == 0, F.lit(0.0)).otherwise(
@@ -88,30 +94,33 @@ def acf_with_bands(series: DataFrame, keys: Sequence[str] = (), nlags: int = 40,
     return res.drop(SERIES_KEY) if not keys else res
 
 
-def pacf_band(series: DataFrame, keys: Sequence[str] = (), nlags: int = 40, skip: int = 13, value: str = "saldo", z: float = tsm.Z95) -> DataFrame:
-    """``(keys..., lag, pacf, banda)``: Durbin-Levinson partial
-    autocorrelations 0..min(nlags, n//2 - 1) of each slice, with the flat
-    band z/sqrt(n) (0 at lag 0)."""
-    df, gk = _keyed(series.where(F.col("pos") >= skip), keys)
-    out_schema = T.StructType(_schema_fields(df, gk) + [
-        T.StructField("lag", T.IntegerType()), T.StructField("pacf", T.DoubleType()), T.StructField("banda", T.DoubleType())
-    ])
+#: Partial autocorrelations from autocorrelations ``r`` by the Durbin-Levinson
+#: recursion: ``phi`` fits the lags so far, ``v`` is the share of variance left.
+#: The filter makes ``pacf`` an array that may hold NULLs.
+_PACF = """
+aggregate(
+  filter(sequence(0, size(r) - 1), k -> k > 0),
+  named_struct('phi', cast(array() as array<double>), 'v', 1D, 'pacf', filter(array(1D, null), x -> x is not null)),
+  (s, k) -> transform(
+    array((r[k] - aggregate(zip_with(s.phi, reverse(slice(r, 2, k - 1)), (p, x) -> p * x), 0D, (t, x) -> t + x)) / nullif(s.v, 0D)),
+    a -> named_struct(
+      'phi', concat(zip_with(s.phi, reverse(s.phi), (p, q) -> p - a * q), array(a)),
+      'v', s.v * (1D - a * a),
+      'pacf', concat(s.pacf, array(a))))[0],
+  s -> s.pacf)
+"""
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        y = pdf[value].to_numpy(dtype=float)
-        n = len(y)
-        m = max(min(nlags, n // 2 - 1), 0)
-        r = tsm.acf(y, m)
-        p = tsm.pacf_from_acf(r, m)
-        band = [0.0] + [z / math.sqrt(n)] * m
-        out = pd.DataFrame({"lag": np.arange(m + 1, dtype="int32"), "pacf": p, "banda": band})
-        for k in gk:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[[*gk, "lag", "pacf", "banda"]]
 
-    res = df.select(*gk, "pos", value).transform(_spread(gk)).groupBy(*gk).applyInPandas(_shipped(run), out_schema)
-    return res.drop(SERIES_KEY) if not keys else res
+def pacf_band(series: DataFrame, keys: Sequence[str] = (), nlags: int = 40, skip: int = 13, value: str = "saldo", z: float = tsm.Z95) -> DataFrame:
+    """``(keys..., lag, pacf, banda)``: partial autocorrelations
+    0..min(nlags, n//2 - 1) of each slice, with the flat band z/sqrt(n) (0 at
+    lag 0); NULL after lag 0 for a constant slice."""
+    src, gk = _keyed(series, keys)
+    lags = _acf(src, gk, nlags, skip, value).where(F.col("lag") <= F.greatest(F.floor(F.col("n") / 2) - 1, F.lit(0)))
+    r = lags.groupBy(*gk, "n").agg(F.sort_array(F.collect_list(F.struct("lag", "acf")))["acf"].alias("r"))
+    res = r.select(*gk, "n", F.posexplode(F.expr(_PACF)).alias("lag", "pacf"))
+    band = F.when(F.col("lag") == 0, F.lit(0.0)).otherwise(F.lit(z) / F.sqrt("n"))
+    return res.select(*keys, "lag", "pacf", band.alias("banda"))
 
 
 def correlogram(series: DataFrame, keys: Sequence[str] = (), value: str = "saldo") -> DataFrame:

@@ -80,22 +80,6 @@ def bartlett_band(r: np.ndarray, n: int, z: float = Z95) -> np.ndarray:
     return out
 
 
-def pacf_from_acf(r: np.ndarray, nlags: int) -> np.ndarray:
-    """Partial autocorrelations 0..nlags by the Durbin-Levinson recursion."""
-    out = np.full(nlags + 1, np.nan)
-    out[0] = 1.0
-    if nlags == 0 or not np.isfinite(r[: nlags + 1]).all():
-        return out
-    prev = np.zeros(0)
-    v = 1.0
-    for k in range(1, nlags + 1):
-        a = (r[k] - float(prev @ r[k - 1 : 0 : -1])) / v
-        prev = np.append(prev - a * prev[::-1], a)
-        v *= 1.0 - a * a
-        out[k] = a
-    return out
-
-
 def _ols(X: np.ndarray, yv: np.ndarray):
     beta, *_ = np.linalg.lstsq(X, yv, rcond=None)
     resid = yv - X @ beta

@@ -3,6 +3,7 @@
 import datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from laborlake.operators import diagnostics, forecast, series
@@ -98,6 +99,24 @@ def test_diagnostics_skip_series_that_are_not_ok(spark):
     assert fc[1]["status"] == "ok" and fc[2]["status"] == "constante" and fc[2]["phi"] is None
 
 
+def test_partial_autocorrelations_solve_yule_walker(spark):
+    known = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8]
+    series = {1: known, 2: [7] * 12, 3: [4], 4: [(i * i * 7) % 31 for i in range(150)]}
+    rows = [(k, i, v) for k, values in series.items() for i, v in enumerate(values)]
+    df = diagnostics.pacf_band(spark.createDataFrame(rows, "uf bigint, pos int, saldo bigint"), ["uf"], skip=0)
+    assert "Python" not in df._jdf.queryExecution().toString() and "InPandas" not in df._jdf.queryExecution().toString()
+    got = {(r["uf"], r["lag"]): (r["pacf"], r["banda"]) for r in df.collect()}
+    assert [got[1, k][0] for k in (1, 2, 3)] == pytest.approx([-0.077044, -0.094547, 0.262770], abs=1e-6)
+    assert [got[2, k][0] for k in range(6)] == [1.0] + [None] * 5
+    assert {k: v for k, v in got.items() if k[0] == 3} == {(3, 0): (1.0, 0.0)}
+    y = np.array(series[4]) - np.mean(series[4])
+    r = np.array([y[k:] @ y[: len(y) - k] for k in range(41)]) / (y @ y)
+    for k in range(1, 41):
+        last = np.linalg.solve([[r[abs(i - j)] for j in range(k)] for i in range(k)], r[1 : k + 1])[-1]
+        assert got[4, k] == pytest.approx((last, 1.959964 / len(y) ** 0.5), abs=1e-6)
+    assert len([k for k in got if k[0] == 4]) == 41
+
+
 def test_holdout_backtest_ignores_scored_months(spark):
     from laborlake.plans.forecasting import sarima_holdout_backtest
 

@@ -18,11 +18,6 @@ def test_acf_known_answer():
     assert r[1:] == pytest.approx([-0.077044, -0.088050, 0.273585], abs=1e-6)
 
 
-def test_pacf_known_answer():
-    p = tsm.pacf_from_acf(tsm.acf(SERIES, 3), 3)
-    assert p[1:] == pytest.approx([-0.077044, -0.094547, 0.262770], abs=1e-6)
-
-
 def test_adf_known_answer_at_lag_zero():
     r = tsm.adf(SERIES, fixed_lag=0)
     assert r["estatistica"] == pytest.approx(-2.959427, abs=1e-6)
