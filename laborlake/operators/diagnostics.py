@@ -5,7 +5,9 @@
   (series, position), products are summed per (series, lag), and the
   Bartlett band is a running window sum over lags.  The fan-out is bounded
   by the number of lags, never by the series length.
-* ``pacf_band``, ``correlogram`` and ``adf_test`` run a small NumPy kernel
+* ``pacf_band``: the Durbin-Levinson recursion over those autocorrelations,
+  one short array per series.
+* ``correlogram`` and ``adf_test`` run a small NumPy kernel
   per series inside ``groupBy(...).applyInPandas``: Spark groups and
   parallelises, each task sees one aggregated monthly series.
 

@@ -6,7 +6,6 @@ parallel.  Formulas:
 
 * ACF: r[k] = sum_t (y[t]-m)(y[t-k]-m) / sum_t (y[t]-m)^2, one mean and one
   denominator for every lag.
-* PACF: Durbin-Levinson recursion on that ACF (Yule-Walker, unadjusted).
 * ADF (Said and Dickey 1984): regress dy[t] on a constant, y[t-1] and p
   lagged differences; tau is the t-ratio of y[t-1]; p chosen by AIC on the
   rows common to all candidates, then refitted on all usable rows.
