@@ -12,13 +12,30 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.parsing import parse_year_month
 from laborlake.functions.rules import hire_flag
-from laborlake.operators.joins import counted_broadcast
 from laborlake.plans.star import read_star_table, write_partitioned
-from laborlake.session import materialize
+from laborlake.session import materialize, work_dir
 
 #: Where a movement landed; no part of what makes two movements equal.
 LANDED = ["partition_0", "partition_1"]
 _COPIES_PER_ROW = 100_000
+#: Bits that mark hashes of records: two million words for any number of records.
+_MARKS = 1 << 27
+
+
+def _split_by_hash(movements: DataFrame, records: DataFrame, same: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Movements whose hash is marked by a record, and all others.
+
+    The marks are small enough to broadcast, so no movement is shuffled for
+    this. Every movement that equals a record is among the first; with n records
+    so is up to one in ``_MARKS / n`` of those that equal none.
+    """
+    mark = F.pmod(F.xxhash64(*same), F.lit(_MARKS))
+    word, bit = F.shiftright(mark, 6), (mark % 64).cast("int")
+    bits = records.select(word.alias("word"), bit.alias("bit"))
+    marks = materialize(bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks")))
+    found = movements.join(F.broadcast(marks), word == F.col("word"), "left")
+    marked = F.coalesce(F.getbit("marks", bit) == 1, F.lit(False))
+    return found.where(marked).select(movements.columns), found.where(~marked).select(movements.columns)
 
 
 def withdraw_excluded(spark: SparkSession, movements: DataFrame, exclusions: DataFrame, out_root: str) -> DataFrame:
@@ -27,24 +44,24 @@ def withdraw_excluded(spark: SparkSession, movements: DataFrame, exclusions: Dat
     with their number in ``registros``), and return the corrected balance.
 
     NULL equals NULL. Of equal movements those landed first go first. Only
-    movements that share a hash with a record are grouped; all others are
-    written as they are.
+    movements whose hash a record marks are grouped; all others are written as
+    they are.
 
     One row per month of the movements or records: hires and separations that
     stay, their difference, movements withdrawn and records without a movement.
     """
     same = [c for c in movements.columns if c not in LANDED]
-    named = counted_broadcast(exclusions.select(F.xxhash64(*same).alias("digest")).distinct())
-    hashed = movements.withColumn("digest", F.xxhash64(*same))
-    others = hashed.join(named, "digest", "left_anti").drop("digest")
+    named, others = _split_by_hash(movements, exclusions, same)
 
-    landed = hashed.join(named, "digest", "left_semi").groupBy(*same, *LANDED).agg(F.count(F.lit(1)).alias("n"))
+    landed = named.groupBy(*same, *LANDED).agg(F.count(F.lit(1)).alias("n"))
     records = exclusions.groupBy(*same).agg(F.count(F.lit(1)).alias("records"))
     landing = F.struct(*LANDED, "n")
     both = landed.select(*same, landing.alias("landing"), F.lit(0).cast("bigint").alias("records")).unionByName(records, allowMissingColumns=True)
     # collect_list passes over the NULL landings of records: one entry per landing month
     groups = both.groupBy(*same).agg(F.sort_array(F.collect_list("landing")).alias("landings"), F.sum("records").alias("records"))
-    groups = materialize(groups)
+    path = f"{work_dir(spark, 'exclusions')}/groups"
+    groups.write.parquet(path)
+    groups = spark.read.schema(groups.schema).parquet(path)
 
     until = "aggregate(slice(landings, 1, i + 1), 0L, (sum, l) -> sum + l.n)"
     stay = f"transform(landings, (l, i) -> named_struct('l', l, 'n', greatest(0L, least(l.n, {until} - records))))"

@@ -34,3 +34,15 @@ def test_without_records_nothing_changes(spark, tmp_path):
     rows = [movement(30, "a"), movement(30, "a")]
     report, stays = withdraw(spark, tmp_path, rows, [])
     assert stays == Counter(rows) and report == {"2020-01-01": (2, 0, 2, 0, 0)}
+
+
+def test_many_records_do_not_shuffle_the_other_movements(spark, monkeypatch):
+    monkeypatch.setattr(exclusions, "_MARKS", 1 << 16)
+    movements = spark.range(20_000).selectExpr("id AS idade", "if(id % 3 = 0, null, 'x') AS salario", "'a' AS partition_0", "'b' AS partition_1")
+    records = movements.where("idade % 10 = 0").select("idade", "salario")
+    named, others = exclusions._split_by_hash(movements, records, records.columns)
+    for part in (named, others):
+        assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+    ages = {r["idade"] for r in named.collect()}
+    assert ages >= set(range(0, 20_000, 10)) and len(ages) < 3_000
+    assert ages | {r["idade"] for r in others.collect()} == set(range(20_000)) and others.count() == 20_000 - len(ages)
